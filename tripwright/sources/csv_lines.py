@@ -78,7 +78,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def bind_lines(
+    lines: DataFrame, columns: list[str] | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Data lines bound to their header, with typed values and check results.
 
     Adds, for each wanted column ``c``: ``c`` (typed, null when empty or
@@ -86,11 +88,14 @@ def bind_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     ``_reach`` (the highest header position among the wanted columns),
     ``_failed`` (the first wanted column, in header order, whose field does
     not parse) and ``_missing`` (wanted columns absent from the header).
+    ``headers`` (see ``file_headers``) defaults to the header lines among
+    ``lines`` themselves.
     """
     wanted = columns or TRIP_COLUMN_NAMES
     types = dict(TRIP_COLUMNS)
     data = lines.where(F.col("line_number") != HEADER_LINE).where(~is_blank(F.col("line")))
-    bound = join_lookup(data, file_headers(lines), "source_file", "left")
+    known = file_headers(lines) if headers is None else headers
+    bound = join_lookup(data, known, "source_file", "left")
     fields = split_fields(F.col("line"))
     header = F.col("_header")
     staged = bound.select("*", fields.alias("_split"))
@@ -128,35 +133,41 @@ def _status(bound: DataFrame) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every non-blank data line, typed, with ``reason`` null when valid."""
-    bound = bind_lines(lines)
+    bound = bind_lines(lines, headers=headers)
     return bound.withColumn("reason", _status(bound)).withColumn(
         "column", F.when(F.col("reason") == "bad_value", F.col("_failed"))
     )
 
 
+INGESTED_COLUMNS = ["source_file", "line_number", "source_month", *TRIP_COLUMN_NAMES]
+QUARANTINE_COLUMNS = ["source_file", "line_number", "reason", "column", "line"]
+
+
+def valid_rows(classified: DataFrame) -> DataFrame:
+    """Typed trips of the valid lines among classified lines."""
+    return classified.where(F.col("reason").isNull()).select(
+        "source_file",
+        "line_number",
+        file_month(F.col("source_file")).alias("source_month"),
+        *TRIP_COLUMN_NAMES,
+    )
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Rejected lines among classified lines, with reason and column."""
+    return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
 def ingest(lines: DataFrame) -> DataFrame:
     """Typed trips of all valid data lines, with ``source_month``."""
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNull())
-        .select(
-            "source_file",
-            "line_number",
-            file_month(F.col("source_file")).alias("source_month"),
-            *TRIP_COLUMN_NAMES,
-        )
-    )
+    return valid_rows(classify_lines(lines))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected data lines with the reason and first failing column."""
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "line_number", "reason", "column", "line")
-    )
+    return rejected_rows(classify_lines(lines))
 
 
 def scan_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
