@@ -47,28 +47,29 @@ def is_blank(line: Column) -> Column:
     return F.regexp_like(line, F.lit(BLANK_TEXT))
 
 
-def parse_field(raw: Column, dtype) -> tuple[Column, Column]:
-    """The typed value of a trimmed field and whether it parsed.
-
-    ``raw`` is null for an empty or absent field; null always parses.
-    """
+def parse_value(raw: Column, dtype) -> Column:
+    """The typed value of a trimmed, non-empty field; null if it does not convert."""
     name = dtype.simpleString()
     if name == "int":
-        value = F.regexp_extract(raw, r"^(-?[0-9]+)", 1).try_cast("int")
-        ok = F.regexp_like(raw, F.lit(INTEGER_TEXT)) & value.isNotNull()
-    elif name == "double":
-        value = raw.try_cast("double")
-        ok = F.regexp_like(raw, F.lit(DECIMAL_TEXT)) & value.isNotNull()
-    elif name.startswith("decimal"):
-        value = raw.try_cast(name)
-        ok = F.regexp_like(raw, F.lit(MONEY_TEXT)) & value.isNotNull()
-    elif name == "timestamp_ntz":
-        stamp = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss"))
-        value = stamp.cast("timestamp_ntz")
-        ok = F.regexp_like(raw, F.lit(TIMESTAMP_TEXT)) & value.isNotNull()
-    else:
-        value, ok = raw, F.lit(True)
-    return F.when(raw.isNotNull() & ok, value), raw.isNull() | ok
+        return F.regexp_extract(raw, r"^(-?[0-9]+)", 1).try_cast("int")
+    if name == "double":
+        return raw.try_cast("double")
+    if name.startswith("decimal"):
+        return raw.try_cast(name)
+    if name == "timestamp_ntz":
+        return F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return raw
+
+
+def spelling_ok(raw: Column, dtype) -> Column:
+    """Whether a non-empty field is written as its type allows."""
+    name = dtype.simpleString()
+    pattern = {
+        "int": INTEGER_TEXT,
+        "double": DECIMAL_TEXT,
+        "timestamp_ntz": TIMESTAMP_TEXT,
+    }.get(name, MONEY_TEXT if name.startswith("decimal") else None)
+    return F.regexp_like(raw, F.lit(pattern)) if pattern else F.lit(True)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -90,35 +91,64 @@ def bind_lines(
     not parse) and ``_missing`` (wanted columns absent from the header).
     ``headers`` (see ``file_headers``) defaults to the header lines among
     ``lines`` themselves.
+
+    The work is laid out in named steps (split, positions, fields, values,
+    checks) so that each is computed once per line: a step used by several
+    later expressions is kept as its own column rather than repeated.
     """
     wanted = columns or TRIP_COLUMN_NAMES
     types = dict(TRIP_COLUMNS)
+    idx = range(len(wanted))
     data = lines.where(F.col("line_number") != HEADER_LINE).where(~is_blank(F.col("line")))
     known = file_headers(lines) if headers is None else headers
     bound = join_lookup(data, known, "source_file", "left")
-    fields = split_fields(F.col("line"))
-    header = F.col("_header")
-    staged = bound.select("*", fields.alias("_split"))
-    out, fails, missing = [], [], []
-    for name in wanted:
-        pos = F.array_position(header, F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("_split"), pos))
-        raw = F.when(raw != "", raw)
-        value, ok = parse_field(raw, types[name])
-        out.append(value.alias(name))
-        fails.append(F.struct(pos.alias("pos"), F.lit(name).alias("name"), (~ok).alias("bad")))
-        missing.append(F.when(F.coalesce(pos, F.lit(0)) == 0, F.lit(name)))
-    positions = [F.coalesce(F.array_position(header, F.lit(n)).cast("int"), F.lit(0)) for n in wanted]
-    failing = F.filter(F.array(*fails), lambda s: s["bad"])
-    return staged.select(
-        "source_file",
-        "line_number",
-        "line",
-        *out,
+    base = ["source_file", "line_number", "line"]
+    step = bound.select(*base, "_header", split_fields(F.col("line")).alias("_split"))
+    step = step.select(
+        "*",
+        *[
+            F.coalesce(F.array_position("_header", F.lit(n)).cast("int"), F.lit(0)).alias(f"_pos{i}")
+            for i, n in zip(idx, wanted)
+        ],
+    )
+    step = step.select(
+        "*",
+        *[
+            F.when(F.col(f"_pos{i}") > 0, F.try_element_at("_split", F.col(f"_pos{i}"))).alias(f"_cell{i}")
+            for i in idx
+        ],
+    )
+    step = step.select(
+        *base,
+        "_header",
+        "_split",
+        *[f"_pos{i}" for i in idx],
+        *[F.when(F.col(f"_cell{i}") != "", F.col(f"_cell{i}")).alias(f"_raw{i}") for i in idx],
+    )
+    step = step.select(
+        "*",
+        *[parse_value(F.col(f"_raw{i}"), types[n]).alias(f"_val{i}") for i, n in zip(idx, wanted)],
+        *[spelling_ok(F.col(f"_raw{i}"), types[n]).alias(f"_spelt{i}") for i, n in zip(idx, wanted)],
+    )
+    step = step.select(
+        "*",
+        *[
+            (F.col(f"_raw{i}").isNull() | (F.col(f"_spelt{i}") & F.col(f"_val{i}").isNotNull())).alias(f"_ok{i}")
+            for i in idx
+        ],
+    )
+    fails = [
+        F.struct(F.col(f"_pos{i}").alias("pos"), F.lit(n).alias("name"), (~F.col(f"_ok{i}")).alias("bad"))
+        for i, n in zip(idx, wanted)
+    ]
+    missing = [F.when(F.col(f"_pos{i}") == 0, F.lit(n)) for i, n in zip(idx, wanted)]
+    return step.select(
+        *base,
+        *[F.when(F.col(f"_ok{i}") & F.col(f"_raw{i}").isNotNull(), F.col(f"_val{i}")).alias(n) for i, n in zip(idx, wanted)],
         F.size("_split").alias("_fields"),
-        F.size(header).alias("_header_size"),
-        F.greatest(*positions).alias("_reach"),
-        F.array_min(failing)["name"].alias("_failed"),
+        F.size("_header").alias("_header_size"),
+        F.greatest(*[F.col(f"_pos{i}") for i in idx]).alias("_reach"),
+        F.array_min(F.filter(F.array(*fails), lambda x: x["bad"]))["name"].alias("_failed"),
         F.filter(F.array(*missing), lambda x: x.isNotNull()).alias("_missing"),
     )
 
@@ -133,12 +163,24 @@ def _status(bound: DataFrame) -> Column:
     )
 
 
+def _fenced(df: DataFrame) -> DataFrame:
+    """Keep later row filters above the per-field checks.
+
+    A filter on the verdict would otherwise be pushed below these
+    projections with every check copied into its condition, running each
+    one many times per line. A non-deterministic column is a fence the
+    optimizer does not push filters through.
+    """
+    return df.select("*", F.spark_partition_id().alias("_fence"))
+
+
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every non-blank data line, typed, with ``reason`` null when valid."""
     bound = bind_lines(lines, headers=headers)
-    return bound.withColumn("reason", _status(bound)).withColumn(
+    verdict = bound.withColumn("reason", _status(bound)).withColumn(
         "column", F.when(F.col("reason") == "bad_value", F.col("_failed"))
     )
+    return _fenced(verdict)
 
 
 INGESTED_COLUMNS = ["source_file", "line_number", "source_month", *TRIP_COLUMN_NAMES]
@@ -176,7 +218,7 @@ def scan_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
     Other fields are not checked, so a line with a bad fare still gives a
     row when only vendor, pickup and total are read.
     """
-    bound = bind_lines(lines, columns)
+    bound = _fenced(bind_lines(lines, columns))
     usable = (
         F.col("_header_size").isNotNull()
         & (F.size("_missing") == 0)
