@@ -163,24 +163,24 @@ def _status(bound: DataFrame) -> Column:
     )
 
 
-def _fenced(df: DataFrame) -> DataFrame:
-    """Keep later row filters above the per-field checks.
+def keep_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
 
-    A filter on the verdict would otherwise be pushed below these
-    projections with every check copied into its condition, running each
-    one many times per line. A non-deterministic column is a fence the
-    optimizer does not push filters through.
+    The rows are emitted by ``inline`` of a one-element array instead of a
+    filter. A filter on the verdict would be pushed below the per-field
+    check projections with every check copied into its condition, running
+    each one many times per line; a generator has no predicate to push.
     """
-    return df.select("*", F.spark_partition_id().alias("_fence"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every non-blank data line, typed, with ``reason`` null when valid."""
     bound = bind_lines(lines, headers=headers)
-    verdict = bound.withColumn("reason", _status(bound)).withColumn(
+    return bound.withColumn("reason", _status(bound)).withColumn(
         "column", F.when(F.col("reason") == "bad_value", F.col("_failed"))
     )
-    return _fenced(verdict)
 
 
 INGESTED_COLUMNS = ["source_file", "line_number", "source_month", *TRIP_COLUMN_NAMES]
@@ -189,17 +189,21 @@ QUARANTINE_COLUMNS = ["source_file", "line_number", "reason", "column", "line"]
 
 def valid_rows(classified: DataFrame) -> DataFrame:
     """Typed trips of the valid lines among classified lines."""
-    return classified.where(F.col("reason").isNull()).select(
-        "source_file",
-        "line_number",
-        file_month(F.col("source_file")).alias("source_month"),
-        *TRIP_COLUMN_NAMES,
+    return keep_where(
+        classified,
+        F.col("reason").isNull(),
+        [
+            "source_file",
+            "line_number",
+            file_month(F.col("source_file")).alias("source_month"),
+            *TRIP_COLUMN_NAMES,
+        ],
     )
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Rejected lines among classified lines, with reason and column."""
-    return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return keep_where(classified, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 def ingest(lines: DataFrame) -> DataFrame:
@@ -218,14 +222,14 @@ def scan_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
     Other fields are not checked, so a line with a bad fare still gives a
     row when only vendor, pickup and total are read.
     """
-    bound = _fenced(bind_lines(lines, columns))
+    bound = bind_lines(lines, columns)
     usable = (
         F.col("_header_size").isNotNull()
         & (F.size("_missing") == 0)
         & (F.col("_fields") >= F.col("_reach"))
         & F.col("_failed").isNull()
     )
-    return bound.where(usable).select("source_file", "line_number", *columns)
+    return keep_where(bound, usable, ["source_file", "line_number", *columns])
 
 
 def ingest_report(lines: DataFrame) -> DataFrame:
