@@ -19,7 +19,7 @@ _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 @lru_cache(maxsize=None)
 def _index() -> dict[str, Path]:
-    return {p.stem: p for p in sorted(_ROOT.glob("*/sql/*.sql"))}
+    return {p.stem: p for p in sorted(_ROOT.glob("**/sql/*.sql"))}
 
 
 def names() -> list[str]:
