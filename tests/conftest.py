@@ -1,8 +1,7 @@
 """Shared Spark session for the tests.
 
-The session runs locally with few shuffle partitions. When the session has no
-``spark.checkpoint.dir``, the tests point it at a fresh temporary folder, as a
-cluster would point it at a shared file system.
+The session runs locally with few shuffle partitions. Its shared folder is a
+fresh temporary one; on a cluster it would be a shared file system.
 """
 
 from __future__ import annotations
@@ -24,17 +23,16 @@ def spark():
 
     from tripwright.session import configure
 
-    builder = (
+    session = (
         SparkSession.builder.master("local[8]")
         .appName("tripwright-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripwright-"))
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripwright-"))
     configure(session)
     yield session
 
