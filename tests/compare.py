@@ -17,6 +17,7 @@ TABLES = [
     "model_runs",
     "scoring_requests",
     "sms_messages",
+    "stored_extracts",
 ]
 
 

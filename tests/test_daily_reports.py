@@ -140,7 +140,18 @@ def test_empty_rerun_clears_old_partition(spark, scratch):
     overwrite_date_partitions(first, out, [day])
     overwrite_date_partitions(first, out, [day])
     cols = ["run_date", "VendorID", "day", "month", "total_amount"]
-    assert read_date_partitions(spark, out, day, day, cols).count() == 1
+    assert read_date_partitions(spark, out, day, day, first.schema, cols).count() == 1
     empty = reports.vendor_revenue(select_run_dates(trips.limit(0), day))
     overwrite_date_partitions(empty, out, [day])
-    assert read_date_partitions(spark, out, day, day, cols).count() == 0
+    assert read_date_partitions(spark, out, day, day, first.schema, cols).count() == 0
+
+
+def test_first_run_without_trips_is_empty(spark, sf001, scratch):
+    table = daily.vendor_revenue_table(spark, sf001, "1999-01-01", output=f"{scratch}/none")
+    assert table.count() == 0
+
+
+def test_items_of_a_range_are_those_of_its_days(spark, sf001):
+    whole = daily.zone_activity_items_backfill(spark, sf001, "2024-01-27", "2024-01-28").collect()
+    days = [r for d in ("2024-01-27", "2024-01-28") for r in daily.zone_activity_items(spark, sf001, d).collect()]
+    assert whole and sorted(whole) == sorted(days)

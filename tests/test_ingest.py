@@ -64,3 +64,20 @@ def test_report_covers_every_line(spark, odd):
         != F.col("lines")
     )
     assert bad.count() == 0
+
+
+def test_withdrawn_and_corrected_lines_leave_no_trace(spark, scratch):
+    # Lines made up for the test.
+    def load(rows):
+        spark.createDataFrame(rows, "source_file string, line_number long, line string").write.mode("overwrite").parquet(
+            f"{scratch}/trip_csv_lines.parquet"
+        )
+        trips = ingest.ingest_trip_csv(spark, scratch, output=f"{scratch}/out")
+        bad = spark.read.parquet(f"{scratch}/out/quarantine")
+        return [sorted((r.source_file[-6:-4], r.line_number) for r in x.collect()) for x in (trips, bad)]
+
+    january, february = "yellow_tripdata_2024-01.csv", "yellow_tripdata_2024-02.csv"
+    bad = GOOD.replace(",5.5,", ",x,")
+    rows = [(f, n, line) for f in (january, february) for n, line in ((1, HEADER), (2, GOOD), (3, bad))]
+    assert load(rows) == [[("01", 2), ("02", 2)], [("01", 3), ("02", 3)]]
+    assert load([(january, 1, HEADER), (january, 2, bad), (january, 3, GOOD)]) == [[("01", 3)], [("01", 2)]]

@@ -7,7 +7,10 @@ from compare import assert_same_rows, data_dir
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import duration_seconds
+from tripwright.ml import models, registry
+from tripwright.ml.requests import samples
 from tripwright.plans import modeling
+from tripwright.sources.sinks import export_csv
 from tripwright.sqltext import reference_sql
 
 ORACLES = [
@@ -46,12 +49,13 @@ def test_split_is_stable_and_about_thirty_percent(spark):
     assert joined.where(F.col("a.split") != F.col("b.split")).count() == 0
 
 
-def test_models_beat_the_constant(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_models_beat_the_constant(spark, scale):
+    tables = data_dir(scale)
     gbt = modeling.train_duration_model(spark, tables).first()
     assert gbt.mse < gbt.baseline_mse
     lin = modeling.linear_baseline_model(spark, tables).first()
-    assert lin.mse <= lin.baseline_mse
+    assert lin.train_mse <= lin.train_baseline_mse
     report = modeling.evaluation_report(spark, tables).first()
     assert abs(report.regression_metrics.mse.value - gbt.mse) <= 1e-9 * gbt.mse
 
@@ -62,14 +66,44 @@ def test_roundtrip_predicts_the_same(spark):
     assert rt.where(F.col("prediction_before") != F.col("prediction_after")).count() == 0
 
 
-def test_register_appends_one_run(spark):
-    tables = data_dir("sf0.01")
+def test_each_registration_adds_a_run_with_its_own_model(spark):
+    tables = data_dir("sf0.001")
     runs = spark.read.parquet(f"{tables}/model_runs.parquet")
-    out = modeling.register_model_run(spark, tables)
-    assert out.count() == runs.count() + 1
-    new = out.join(runs.select("version"), "version", "left_anti").first()
-    assert new.version > runs.agg(F.max("version")).first()[0]
-    assert new.status == "Approved"
+    new = []
+    for _ in range(2):
+        out = modeling.register_model_run(spark, tables)
+        assert out.count() == runs.count() + 1
+        new.append(out.join(runs.select("version"), "version", "left_anti").first())
+    assert new[1].version > new[0].version > runs.agg(F.max("version")).first()[0]
+    assert new[0].model_path != new[1].model_path
+    assert all(models.load_model(r.model_path) and r.status == "Approved" for r in new)
+
+
+def test_a_group_without_approved_run_is_named(spark):
+    runs = spark.read.parquet(f"{data_dir('sf0.001')}/model_runs.parquet")
+    with pytest.raises(registry.NoApprovedModel, match="no such group"):
+        registry.approved_model_of(runs, "no such group")
+
+
+def test_sample_fields_are_plain_numbers(spark):
+    fields = ['"10"', "10", "1.0", '"NaN"', '"1.0d"', "true", "null", '"x"', "[1]", '" 7 "', "1e999"]
+    body = ", ".join(f'{{"day": {v}, "improvement_surcharge": {v}}}' for v in fields)
+    rows = [(1, "application/json", f'{{"samples": [{body}, 5]}}'), (2, "application/json", '{"samples": [], "samples": [{}]}')]
+    requests = spark.createDataFrame(rows, "request_id long, content_type string, body string")
+    got = sorted(samples(requests).collect(), key=lambda r: (r.request_id, r.sample_index))
+    days = [10, 10, 1, None, None, None, None, None, None, 7, None, None, None]
+    assert [r.day for r in got] == days
+    assert [r.improvement_surcharge for r in got] == days
+
+
+def test_training_csv_keeps_texts(spark, scratch):
+    texts = ["a,b", ' "q" ', "two\nlines\r\nmore", "back\\slash", "", None, "é", "\\"]
+    df = spark.createDataFrame([(i, t, float("nan") if i == 1 else i / 3) for i, t in enumerate(texts)], "n int, t string, x double")
+    back = sorted(export_csv(df, f"{scratch}/out").collect())
+    assert [r.t for r in back] == [t or None for t in texts]
+    assert [r.x for r in back] == [None if i == 1 else i / 3 for i in range(len(texts))]
+    tables = data_dir("sf0.001")
+    assert modeling.export_training_csv(spark, tables).count() == spark.read.parquet(f"{tables}/extract_rows.parquet").count()
 
 
 def test_every_accepted_sample_gets_a_finite_prediction(spark):

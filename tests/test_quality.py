@@ -6,13 +6,16 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
-from tripwright.plans import quality
+from tripwright.plans import daily, quality
 from tripwright.sqltext import reference_sql
 
 JOBS = [
     ("trip_quality_report", quality.trip_quality_report),
     ("late_trip_summary", quality.late_trip_summary),
     ("duplicate_trip_groups", quality.duplicate_trip_groups),
+    ("route_durations", quality.route_durations),
+    ("extract_drift_report", quality.extract_drift_report),
+    ("vendor_revenue_monthly_rollup", daily.vendor_revenue_monthly_rollup),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, data_dir
 
-from tripwright.plans import streams
+from tripwright.plans import daily, streams
 from tripwright.sqltext import reference_sql
 from tripwright.streaming import trips as st
 
@@ -51,3 +51,11 @@ def test_lines_arriving_before_their_header(spark, scratch):
     assert got == [2, 4]
     rejected = spark.read.parquet(f"{root}/quarantine").collect()
     assert [(r.line_number, r.reason, r.column) for r in rejected] == [(3, "bad_value", "total_amount")]
+
+
+def test_a_table_in_many_files_is_read_whole(spark, scratch):
+    source = f"{data_dir('sf0.001')}/trip_records.parquet"
+    spark.read.parquet(source).repartition(5).write.parquet(f"{scratch}/trip_records.parquet")
+    streamed = streams.stream_vendor_revenue(spark, scratch).collect()
+    batch = daily.vendor_revenue_backfill(spark, scratch).collect()
+    assert batch and sorted(map(tuple, streamed)) == sorted(map(tuple, batch))

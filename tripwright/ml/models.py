@@ -9,11 +9,8 @@ on the same features serves as the cheap baseline.
 
 from __future__ import annotations
 
-from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,56 +20,28 @@ from tripwright.schemas import LABEL
 MODEL_GROUP = "trip-duration-regressor"
 SEED = 40
 
-# Training labels are winsorised to these quantiles of the training label, so
-# that rare multi-day or negative durations do not dominate the fit.
-CLIP_QUANTILES = (0.01, 0.99)
-FIT_LABEL = "_fit_label"
-RAW_PREDICTION = "_raw_prediction"
-
-
-class PredictionOffset(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """``prediction = raw prediction + offset``.
-
-    The regressor learns from winsorised labels; ``offset`` adds back the
-    part of the training mean that clipping removed, so predictions keep the
-    level of the true label.
-    """
-
-    offset = Param(Params._dummy(), "offset", "label mean removed by clipping", typeConverter=TypeConverters.toFloat)
-
-    @keyword_only
-    def __init__(self, *, offset=0.0):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(
-            "prediction", F.col(RAW_PREDICTION) + F.lit(self.getOrDefault(self.offset))
-        )
-
-
 def regressor(kind: str = "gbt"):
     """The squared-error regressor of a model kind."""
     if kind == "gbt":
+        # Durations hold a few multi-day trips. Small steps and large leaves keep
+        # them from bending the model around single rows.
         return GBTRegressor(
             featuresCol="features",
-            labelCol=FIT_LABEL,
-            predictionCol=RAW_PREDICTION,
+            labelCol=LABEL,
             lossType="squared",
             maxIter=15,
-            maxDepth=4,
-            stepSize=0.1,
-            minInstancesPerNode=20,
+            maxDepth=2,
+            stepSize=0.05,
+            minWeightFractionPerNode=0.05,
             seed=SEED,
         )
     if kind == "linear":
+        # Ridge on the raw 0/1 indicators: a rarely seen zone or hour keeps a
+        # small coefficient instead of an extreme one.
         return LinearRegression(
             featuresCol="features",
-            labelCol=FIT_LABEL,
-            predictionCol=RAW_PREDICTION,
-            # Ridge on the raw 0/1 indicators: a rarely seen zone or hour keeps
-            # a small coefficient instead of an extreme one.
-            regParam=10.0,
+            labelCol=LABEL,
+            regParam=1000.0,
             elasticNetParam=0.0,
             standardization=False,
             solver="normal",
@@ -80,35 +49,18 @@ def regressor(kind: str = "gbt"):
     raise ValueError(f"unknown model kind {kind!r}")
 
 
-def _fit_pipeline(labelled: DataFrame, kind: str) -> PipelineModel:
-    stages = feature_pipeline().getStages() + [regressor(kind)]
-    return Pipeline(stages=stages).fit(labelled)
-
-
 def fit_model(train: DataFrame, kind: str = "gbt") -> PipelineModel:
     """Fit preprocessing and regressor on labelled training rows.
 
-    The preprocessing never sees the label. The regressor learns from labels
-    winsorised at the 1st and 99th training percentiles, so a few multi-day
-    or negative durations do not dominate the fit; the final stage adds back
-    the mean that clipping removed. The training rows are cached for the
-    duration of the fit, which scans them once per statistic and per round.
+    The preprocessing never sees the label, and the regressor learns the label
+    as it is. The training rows are cached for the duration of the fit, which
+    scans them once per statistic and per round.
     """
-    labelled = train.where(F.col(LABEL).isNotNull())
-    stats = labelled.agg(
-        F.avg(LABEL).alias("mu"),
-        F.percentile_approx(F.col(LABEL), list(CLIP_QUANTILES), 10000).alias("q"),
-    ).first()
-    mu, (lo, hi) = stats["mu"], stats["q"]
-    fit_rows = labelled.withColumn(
-        FIT_LABEL, F.least(F.greatest(F.col(LABEL), F.lit(lo)), F.lit(hi))
-    ).persist()
+    labelled = train.where(F.col(LABEL).isNotNull()).persist()
     try:
-        offset = mu - fit_rows.agg(F.avg(FIT_LABEL)).first()[0]
-        fitted = _fit_pipeline(fit_rows, kind)
+        return Pipeline(stages=[*feature_pipeline().getStages(), regressor(kind)]).fit(labelled)
     finally:
-        fit_rows.unpersist()
-    return PipelineModel(stages=[*fitted.stages, PredictionOffset(offset=float(offset))])
+        labelled.unpersist()
 
 
 def squared_errors(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -119,21 +71,21 @@ def squared_errors(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: labelled train and test counts, test MSE and the constant baseline.
+    """One row: labelled rows, errors and constant baselines on test and train rows.
 
-    The baseline predicts the mean training label for every test row.
+    The baseline predicts the mean training label for every row.
     """
-    labelled_train = train.where(F.col(LABEL).isNotNull())
-    stats = labelled_train.agg(F.count(F.lit(1)).alias("n_train"), F.avg(LABEL).alias("mu")).first()
-    mu = stats["mu"]
-    scored = squared_errors(model, test)
-    base = (F.col(LABEL) - F.lit(mu)) * (F.col(LABEL) - F.lit(mu))
-    return scored.agg(
-        F.lit(stats["n_train"]).cast("long").alias("n_train"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg("_sq").alias("mse"),
-        F.avg(base).alias("baseline_mse"),
-    )
+    mu = train.agg(F.avg(LABEL)).first()[0]
+    apart = F.col(LABEL) - F.lit(mu)
+
+    def errors(rows: DataFrame, n: str, prefix: str) -> DataFrame:
+        return squared_errors(model, rows).agg(
+            F.count(F.lit(1)).alias(n),
+            F.avg("_sq").alias(f"{prefix}mse"),
+            F.avg(apart * apart).alias(f"{prefix}baseline_mse"),
+        )
+
+    return errors(train, "n_train", "train_").crossJoin(errors(test, "n_test", ""))
 
 
 def test_mse(model: PipelineModel, test: DataFrame) -> float | None:
@@ -141,8 +93,8 @@ def test_mse(model: PipelineModel, test: DataFrame) -> float | None:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save preprocessing and regressor together, replacing an older copy."""
-    model.write().overwrite().save(path)
+    """Save preprocessing and regressor together at a new path."""
+    model.write().save(path)
     return path
 
 

@@ -47,6 +47,70 @@ def vendor_revenue(trips: DataFrame, *, keep_null_keys: bool = False) -> DataFra
     )
 
 
+def vendor_revenue_with_counts(trips: DataFrame) -> DataFrame:
+    """Vendor revenue with the trips of each row, and those that have a total."""
+    return (
+        trips.where(F.col("VendorID").isNotNull())
+        .groupBy("run_date", "VendorID")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count("total_amount").alias("trips_with_total"),
+            exact_mean("total_amount").alias("total_amount"),
+        )
+    )
+
+
+def monthly_vendor_revenue(daily: DataFrame) -> DataFrame:
+    """Daily means weighted by their trips with a total, per vendor and month."""
+    weighted = F.sum(F.col("total_amount") * F.col("trips_with_total"))
+    total = F.sum("trips_with_total")
+    return daily.groupBy(F.trunc("run_date", "month").alias("month"), "VendorID").agg(
+        F.sum("trips").alias("trips"),
+        total.alias("trips_with_total"),
+        F.try_divide(weighted, total).alias("total_amount"),
+    )
+
+
+def route_durations(trips: DataFrame) -> DataFrame:
+    """Trips and exact median and 90th percentile of their seconds per zone pair.
+
+    Each task counts equal durations first, so a busy route merges counts by
+    distinct second, not its trips.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return (
+        trips.dropna(subset=["PULocationID", "DOLocationID"])
+        .groupBy("PULocationID", "DOLocationID")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.percentile(seconds, 0.5).alias("median_duration"),
+            F.percentile(seconds, 0.9).alias("p90_duration"),
+        )
+    )
+
+
+def extract_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """How stored extract rows compare with recomputed ones, per run date.
+
+    Both sides have ``run_date``, the extract's keys and ``counts``. They are
+    stacked and grouped by key, which needs one shuffle and no join.
+    """
+    keys = ["run_date", *EXTRACT_KEYS]
+    both = stored.select(*keys, F.col("counts").alias("old"), F.lit(None).cast("long").alias("new")).unionByName(
+        recomputed.select(*keys, F.lit(None).cast("long").alias("old"), F.col("counts").alias("new"))
+    )
+    rows = both.groupBy(*keys).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    old, new = F.col("old"), F.col("new")
+    return rows.groupBy("run_date").agg(
+        F.count("old").alias("stored_rows"),
+        F.count("new").alias("recomputed_rows"),
+        F.count_if(old == new).alias("same_rows"),
+        F.count_if(old != new).alias("changed_counts"),
+        F.count_if(new.isNull()).alias("only_stored"),
+        F.count_if(old.isNull()).alias("only_recomputed"),
+    )
+
+
 def zone_touch_counts(trips: DataFrame) -> DataFrame:
     """Per run date and zone: trips touching the zone, and its round trips.
 

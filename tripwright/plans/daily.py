@@ -50,7 +50,7 @@ def _write_and_read(
 ) -> DataFrame:
     spark = result.sparkSession
     overwrite_date_partitions(result, out, date_range(s, e))
-    return read_date_partitions(spark, out, s, e, columns)
+    return read_date_partitions(spark, out, s, e, result.schema, columns)
 
 
 # --- vendor revenue -------------------------------------------------------
@@ -92,6 +92,20 @@ def vendor_revenue_backfill(
     return vendor_revenue_table(spark, tables_dir, start, end)
 
 
+def vendor_revenue_monthly_rollup(
+    spark: SparkSession, tables_dir: str, start=FULL_SPAN[0], end=FULL_SPAN[1]
+) -> DataFrame:
+    """Trips and mean trip total per vendor and month, from a daily table.
+
+    The daily table keeps each day's trip counts beside its mean, so that
+    replacing one run date corrects its month.
+    """
+    s, e = _range(start, end)
+    daily = reports.vendor_revenue_with_counts(select_run_dates(_trips(spark, tables_dir), s, e))
+    out = job_dir(spark, tables_dir, "vendor_revenue_counted")
+    return reports.monthly_vendor_revenue(_write_and_read(daily, out, s, e, daily.columns))
+
+
 # --- zone activity --------------------------------------------------------
 
 
@@ -190,15 +204,27 @@ def vendor_revenue_items(spark: SparkSession, tables_dir: str, run_date=DEFAULT_
     return _write_and_read(result, out, s, e, VENDOR_ITEM_COLUMNS)
 
 
-def zone_activity_items(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Zone store items for one run date, replacing that date's items."""
-    s, e = _range(run_date, None)
+def zone_item_table(spark: SparkSession, tables_dir: str, start=DEFAULT_RUN_DATE, end=None) -> DataFrame:
+    """Zone store items for each run date in range, replacing those dates' items."""
+    s, e = _range(start, end)
     picked = select_run_dates(_trips(spark, tables_dir), s, e)
     result = items.zone_items(reports.zone_activity(picked))
     out = job_dir(spark, tables_dir, "zone_items")
     return _write_and_read(result, out, s, e, ZONE_ITEM_COLUMNS)
 
 
+def zone_activity_items(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Zone store items for one run date."""
+    return zone_item_table(spark, tables_dir, run_date)
+
+
+def zone_activity_items_backfill(
+    spark: SparkSession, tables_dir: str, start=FULL_SPAN[0], end=FULL_SPAN[1]
+) -> DataFrame:
+    """Zone store items for every run date in a range, in one job."""
+    return zone_item_table(spark, tables_dir, start, end)
+
+
 # --- published daily extract file -----------------------------------------
 
 PUBLISHED_COLUMNS = ["file_name", "row_index", *EXTRACT_KEYS, "counts"]

@@ -42,21 +42,25 @@ def _month_lines(spark: SparkSession, tables_dir: str, run_date) -> DataFrame:
 def ingest_trip_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Typed trips from every valid CSV line, written by source month.
 
-    Rejected lines go to the quarantine table beside it. Both writes replace
-    only the months present, so re-ingesting a file is idempotent.
+    Rejected lines go to the quarantine table beside it. Each line is checked
+    once for both. The tables mirror the lines: what a corrected or withdrawn
+    file no longer gives is gone after the next run.
     """
     lines = read_lines(spark, tables_dir)
     out = output or job_dir(spark, tables_dir, "ingested")
-    trips = csv_lines.ingest(lines)
-    trips.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "source_month"
-    ).parquet(f"{out}/trips")
-    csv_lines.quarantine(lines).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("source_file").parquet(f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/trips").withColumn(
-        "source_month", F.col("source_month").cast("date")
-    )
+    classified = csv_lines.classify_lines(lines).persist()
+    trips = csv_lines.valid_rows(classified)
+    try:
+        for rows, partition, name in (
+            (trips, "source_month", "trips"),
+            (csv_lines.rejected_rows(classified), "source_file", "quarantine"),
+        ):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(
+                f"{out}/{name}"
+            )
+    finally:
+        classified.unpersist()
+    written = spark.read.schema(trips.schema).parquet(f"{out}/trips")
     return written.select("source_file", "line_number", "source_month", *csv_lines.TRIP_COLUMN_NAMES)
 
 
@@ -86,7 +90,7 @@ def vendor_revenue_from_csv(spark: SparkSession, tables_dir: str, run_date=DEFAU
     result = reports.vendor_revenue(select_run_dates(rows, d))
     out = job_dir(spark, tables_dir, "csv_vendor_revenue")
     overwrite_date_partitions(result, out, [d])
-    return read_date_partitions(spark, out, d, d, VENDOR_COLUMNS)
+    return read_date_partitions(spark, out, d, d, result.schema, VENDOR_COLUMNS)
 
 
 def zone_activity_from_csv(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -96,7 +100,7 @@ def zone_activity_from_csv(spark: SparkSession, tables_dir: str, run_date=DEFAUL
     result = reports.zone_activity(select_run_dates(rows, d))
     out = job_dir(spark, tables_dir, "csv_zone_activity")
     overwrite_date_partitions(result, out, [d])
-    return read_date_partitions(spark, out, d, d, ZONE_COLUMNS)
+    return read_date_partitions(spark, out, d, d, result.schema, ZONE_COLUMNS)
 
 
 def ml_extract_from_csv(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -7,7 +7,6 @@ reports, predictions and the model runs table live under the shared folder.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +20,7 @@ from tripwright.ml.preprocess import fit_features
 from tripwright.schemas import LABEL, MODEL_FEATURES
 from tripwright.session import configure, job_dir, table_path
 from tripwright.sources import extracts
-from tripwright.sources.sinks import write_json_document
+from tripwright.sources.sinks import export_csv, path_exists, write_json_document
 
 TRAINING_COLUMNS = ["run_date", *MODEL_FEATURES, LABEL, "split"]
 
@@ -84,6 +83,12 @@ def write_training_table(training: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def export_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All extract rows as one CSV training set with a header and no index, read back."""
+    rows = _rows(spark, tables_dir).drop("source_file", "row_index")
+    return export_csv(rows, job_dir(spark, tables_dir, "training_csv"))
+
+
 def training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features, label and split of every extract row, written by split."""
     path = job_dir(spark, tables_dir, "training_table")
@@ -151,8 +156,12 @@ def encode_request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- training and evaluation ---------------------------------------------
 
 
-def _model_dir(spark: SparkSession, tables_dir: str, kind: str) -> str:
-    return job_dir(spark, tables_dir, "models", f"{models.MODEL_GROUP}-{kind}")
+ERROR_COLUMNS = ["n_train", "n_test", "mse", "baseline_mse"]
+
+
+def _new_model_dir(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """A folder of its own for each trained model, so no run points to a newer one."""
+    return job_dir(spark, tables_dir, "models", f"{models.MODEL_GROUP}-{kind}", uuid.uuid4().hex)
 
 
 def _split_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -160,59 +169,64 @@ def _split_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
 
-def _runs_table(spark: SparkSession, tables_dir: str, path: str) -> str:
-    """The model runs table at ``path``, first seeded from the given runs."""
-    try:
-        spark.read.parquet(path).limit(1).collect()
-    except Exception:
-        _runs(spark, tables_dir).write.mode("overwrite").parquet(path)
+def _registry(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the model runs table, which starts as a copy of the given runs."""
+    path = job_dir(spark, tables_dir, "model_runs")
+    if not path_exists(spark, path):
+        _runs(spark, tables_dir).write.mode("errorifexists").parquet(path)
     return path
 
 
-def train_model(spark: SparkSession, tables_dir: str, kind: str = "gbt", register: bool = True) -> DataFrame:
-    """Fit, evaluate, save, report and (optionally) register a duration model.
+def train_model(spark: SparkSession, tables_dir: str, kind: str = "gbt") -> tuple[DataFrame, str]:
+    """Fit, evaluate, save and report a duration model.
 
-    Returns one row: ``n_train``, ``n_test``, ``mse``, ``baseline_mse``.
+    Returns one row of errors (see ``models.evaluate``) and the artifact's path.
     """
     train, test = _split_rows(spark, tables_dir)
     model = models.fit_model(train, kind)
-    base = _model_dir(spark, tables_dir, kind)
+    base = _new_model_dir(spark, tables_dir, kind)
     models.save_model(model, f"{base}/artifact")
-    row = models.evaluate(model, train, test).first()
-    result = spark.createDataFrame(
-        [(row["n_train"], row["n_test"], row["mse"], row["baseline_mse"])],
-        "n_train long, n_test long, mse double, baseline_mse double",
-    )
-    report = models.metrics_report(result.select("mse"))
-    write_json_document(report, f"{base}/report")
-    if register:
-        runs_path = _runs_table(spark, tables_dir, job_dir(spark, tables_dir, "model_runs"))
-        runs = spark.read.parquet(runs_path)
-        registry.register_run(
-            runs_path,
-            registry.new_run(runs, group=models.MODEL_GROUP, mse=row["mse"], model_path=f"{base}/artifact"),
-        )
-    return result
+    errors = models.evaluate(model, train, test)
+    result = spark.createDataFrame(errors.collect(), errors.schema)
+    write_json_document(models.metrics_report(result.select("mse")), f"{base}/report")
+    return result, f"{base}/artifact"
+
+
+def _train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """Errors of a newly trained duration model and its version in the registry."""
+    result, path = train_model(spark, tables_dir)
+    registry_path = _registry(spark, tables_dir)
+    runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(registry_path)
+    run = registry.new_run(runs, group=models.MODEL_GROUP, mse=result.first()["mse"], model_path=path)
+    run = spark.createDataFrame(run.collect(), run.schema)
+    registry.register_run(registry_path, run)
+    return result, run.first()["version"]
 
 
 def train_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient-boosted duration model: test MSE against the constant baseline."""
-    return train_model(spark, tables_dir, "gbt")
+    return _train_and_register(spark, tables_dir)[0].select(*ERROR_COLUMNS)
 
 
 def linear_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear duration model on the same features, as a cheap baseline."""
-    return train_model(spark, tables_dir, "linear", register=False)
+    result, _ = train_model(spark, tables_dir, "linear")
+    return result.select(*ERROR_COLUMNS, "train_mse", "train_baseline_mse")
 
 
 def _artifact(spark: SparkSession, tables_dir: str):
-    """The saved duration model, trained first when there is none yet."""
-    path = f"{_model_dir(spark, tables_dir, 'gbt')}/artifact"
-    try:
-        return models.load_model(path)
-    except Exception:
-        train_model(spark, tables_dir, "gbt")
-        return models.load_model(path)
+    """The newest duration model trained here, trained first when there is none yet."""
+    own = job_dir(spark, tables_dir, "models")
+
+    def newest():
+        runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(_registry(spark, tables_dir))
+        return runs.where(F.col("model_path").startswith(own)).agg(F.max_by("model_path", "version")).first()[0]
+
+    path = newest()
+    if path is None:
+        _train_and_register(spark, tables_dir)
+        path = newest()
+    return models.load_model(path)
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +235,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, test = _split_rows(spark, tables_dir)
     mse = models.test_mse(model, test)
     report = models.metrics_report(spark.createDataFrame([(mse,)], "mse double"))
-    write_json_document(report, f"{_model_dir(spark, tables_dir, 'gbt')}/evaluation")
+    write_json_document(report, job_dir(spark, tables_dir, "evaluation"))
     return report
 
 
@@ -229,7 +243,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of a freshly fitted model and of its saved-and-reloaded copy."""
     train, test = _split_rows(spark, tables_dir)
     fitted = models.fit_model(train, "gbt")
-    path = f"{_model_dir(spark, tables_dir, 'gbt')}/roundtrip-{uuid.uuid4().hex}"
+    path = _new_model_dir(spark, tables_dir, "roundtrip")
     models.save_model(fitted, path)
     reloaded = models.load_model(path)
     labelled = test.where(F.col(LABEL).isNotNull())
@@ -268,6 +282,13 @@ def score_trip_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions")
 
 
+def score_with_run(spark: SparkSession, runs: DataFrame, requests: DataFrame, group: str = models.MODEL_GROUP) -> DataFrame:
+    """Predictions for every accepted sample by the newest approved run of ``group``."""
+    run = registry.approved_model_of(runs, group)
+    scored = models.load_model(run["model_path"]).transform(rq.samples(requests))
+    return scored.select("request_id", "sample_index", F.lit(run["version"]).cast("long").alias("version"), "prediction")
+
+
 def prediction_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted request's predictions as its JSON reply."""
     requests = _requests(spark, tables_dir)
@@ -278,24 +299,14 @@ def prediction_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model runs table after registering one newly trained model.
+    """The given model runs and the run of a newly trained model.
 
-    The registry is a fresh copy of the given runs for this job, so the
-    result is the given runs plus exactly one appended row.
+    The run is appended to the registry, where the runs of earlier calls stay.
     """
-    runs_path = job_dir(spark, tables_dir, "registry", uuid.uuid4().hex)
-    _runs(spark, tables_dir).write.mode("overwrite").parquet(runs_path)
-    base = _model_dir(spark, tables_dir, "gbt")
-    try:
-        report = json.loads(spark.read.text(f"{base}/report").first()[0])
-        mse = report["regression_metrics"]["mse"]["value"]
-    except Exception:
-        mse = train_model(spark, tables_dir, "gbt", register=False).first()["mse"]
-    runs = spark.read.parquet(runs_path)
-    registry.register_run(
-        runs_path, registry.new_run(runs, group=models.MODEL_GROUP, mse=mse, model_path=f"{base}/artifact")
-    )
-    return spark.read.parquet(runs_path).select(
+    given = _runs(spark, tables_dir)
+    _, version = _train_and_register(spark, tables_dir)
+    runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(_registry(spark, tables_dir))
+    return given.unionByName(runs.where(F.col("version") == version)).select(
         "version", "model_group", "created_at", "status", "mse", "model_path"
     )
 

@@ -9,7 +9,7 @@ checkpoint: already processed files are not counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from tripwright.session import configure, job_dir
+from tripwright.session import configure, job_dir, table_path
 from tripwright.streaming import trips as st
 
 
@@ -22,7 +22,7 @@ def stream_vendor_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running vendor revenue per run date over trips read as a stream."""
     configure(spark)
     table, checkpoint = _paths(spark, tables_dir, "vendor_revenue")
-    st.vendor_revenue_stream(st.trips_stream(spark, tables_dir, "trip_records.parquet"), table, checkpoint)
+    st.vendor_revenue_stream(st.trips_stream(spark, table_path(tables_dir, "trip_records")), table, checkpoint)
     return st.vendor_revenue_result(spark, table)
 
 
@@ -30,7 +30,7 @@ def stream_zone_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running zone activity per run date, with round trips, over a stream."""
     configure(spark)
     table, checkpoint = _paths(spark, tables_dir, "zone_activity")
-    st.zone_activity_stream(st.trips_stream(spark, tables_dir, "trip_records.parquet"), table, checkpoint)
+    st.zone_activity_stream(st.trips_stream(spark, table_path(tables_dir, "trip_records")), table, checkpoint)
     return spark.read.parquet(table).select("run_date", "LocationID", "count", "round_trips")
 
 
@@ -38,7 +38,7 @@ def stream_ml_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical trips collapsed and counted per run date over a stream."""
     configure(spark)
     table, checkpoint = _paths(spark, tables_dir, "ml_extract")
-    st.ml_extract_stream(st.trips_stream(spark, tables_dir, "trip_records.parquet"), table, checkpoint)
+    st.ml_extract_stream(st.trips_stream(spark, table_path(tables_dir, "trip_records")), table, checkpoint)
     return st.ml_extract_result(spark, table).select(
         "run_date", *[c for c in st.EXTRACT_KEYS], "counts"
     )
@@ -48,7 +48,7 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trips from CSV lines read as a stream, each valid line once."""
     configure(spark)
     root, checkpoint = _paths(spark, tables_dir, "trip_ingest")
-    st.ingest_stream(st.lines_stream(spark, tables_dir, "trip_csv_lines.parquet"), root, checkpoint)
+    st.ingest_stream(st.lines_stream(spark, table_path(tables_dir, "trip_csv_lines")), root, checkpoint)
     return st.ingested_result(spark, root)
 
 

@@ -235,7 +235,7 @@ def scan_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
 def ingest_report(lines: DataFrame) -> DataFrame:
     """Per file: lines, headers, blanks, valid and rejected lines, extra columns.
 
-    One pass over the lines: each line is classified, then counted per file.
+    Lines are counted by kind and by verdict, each with one row per file.
     """
     known = F.array(*[F.lit(c) for c in TRIP_COLUMN_NAMES])
     extras = file_headers(lines).select(

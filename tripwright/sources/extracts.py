@@ -8,13 +8,12 @@ without a file simply contribute nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.dates import as_date, daily_file_date
+from tripwright.functions.dates import as_date, daily_file_date, daily_file_name
 from tripwright.functions.parsing import duration_seconds, seconds_between, timestamp_from_text
+from tripwright.sources.sinks import date_range
 
 EXTRACT_ROW_COLUMNS = [
     "source_file",
@@ -43,6 +42,11 @@ def with_run_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", daily_file_date(F.col("source_file")))
 
 
+def _named_for(start, end) -> Column:
+    """Whether a file is named for a date in range, as a filter on its plain name."""
+    return F.col("source_file").isin([daily_file_name(d) for d in date_range(as_date(start), as_date(end))])
+
+
 def typed_extracts(rows: DataFrame, start=None, end=None) -> DataFrame:
     """Typed extract rows with ``run_date``, optionally for ``[start, end]``.
 
@@ -50,12 +54,9 @@ def typed_extracts(rows: DataFrame, start=None, end=None) -> DataFrame:
     counts become integers, and the index column is dropped. Duration stays
     text. Repeated rows (a file loaded twice) are kept.
     """
-    dated = with_run_date(rows)
     if start is not None:
-        s = as_date(start)
-        e = as_date(end) if end is not None else s
-        dated = dated.where(F.col("run_date").between(F.lit(s), F.lit(e)))
-    return dated.select(
+        rows = rows.where(_named_for(start, end if end is not None else start))
+    return with_run_date(rows).select(
         "run_date",
         "day",
         timestamp_from_text(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
@@ -84,9 +85,8 @@ def missing_dates(rows: DataFrame, start, end) -> DataFrame:
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY"))).alias("run_date")
     )
-    present = with_run_date(rows.select("source_file")).select("run_date").where(
-        F.col("run_date").between(F.lit(s), F.lit(e))
-    ).distinct()
+    files = rows.select("source_file").where(_named_for(s, e)).distinct()
+    present = with_run_date(files).select("run_date").distinct()
     return calendar.join(present, "run_date", "left_anti")
 
 
@@ -107,7 +107,3 @@ def parsed_durations(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("duration").isNotNull()).select(
         "source_file", "row_index", "duration", duration_seconds(F.col("duration")).alias("seconds")
     )
-
-
-def range_defaults(start, end) -> tuple[dt.date, dt.date]:
-    return as_date(start), as_date(end)

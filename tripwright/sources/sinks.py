@@ -11,64 +11,67 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; an unreachable store is an error."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of files rather than one file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     """Every calendar date in ``[start, end]``."""
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
+def _partition_files(spark: SparkSession, path: str, partition_col: str) -> dict[str, set[str]]:
+    """Names of the files in each date partition at ``path``, by date text."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{partition_col}=*/*")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files: dict[str, set[str]] = {}
+    for status in fs.globStatus(hpath) or []:
+        folder, name = str(status.getPath().toString()).rsplit("/", 2)[1:]
+        files.setdefault(folder.partition("=")[2], set()).add(name)
+    return files
+
+
 def overwrite_date_partitions(
     df: DataFrame,
     path: str,
     dates: Iterable[dt.date],
     *,
     partition_col: str = "run_date",
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> list[dt.date]:
+) -> None:
     """Replace the partitions of ``dates`` at ``path`` with the rows of ``df``.
 
-    The dates present in ``df`` are observed during the write itself (one
-    pass over the data; the set is bounded by the number of requested
-    dates). Requested dates without rows whose partition already exists are
-    replaced with an empty partition. Returns the dates that got rows.
+    Rows are dealt out by date before the write, so a date gets few files. A
+    requested date whose files are the same after the write as before it got
+    no rows, and its old partition is replaced with an empty one.
     """
     spark = df.sparkSession
-    wanted = sorted(set(dates))
-    seen = Observation("written_dates")
-    observed = df.observe(seen, F.collect_set(partition_col).alias("dates"))
-    writer = (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .format(fmt)
-    )
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.save(path)
-    written = {d for d in (seen.get.get("dates") or [])}
-    empty_schema = df.drop(partition_col).schema
-    for d in wanted:
-        if d in written:
-            continue
-        part = f"{path}/{partition_col}={d.isoformat()}"
-        if _hadoop_path_exists(spark, part):
-            empty = spark.createDataFrame([], empty_schema)
-            w = empty.write.mode("overwrite").format(fmt)
-            for key, value in (options or {}).items():
-                w = w.option(key, value)
-            w.save(part)
-    return sorted(written)
+    before = _partition_files(spark, path, partition_col)
+    df.hint("rebalance", partition_col).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(partition_col).parquet(path)
+    if not before:
+        return
+    after = _partition_files(spark, path, partition_col)
+    empty = spark.createDataFrame([], df.drop(partition_col).schema)
+    for date in {d.isoformat() for d in dates}:
+        if date in before and before[date] == after.get(date):
+            empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={date}")
 
 
 def read_date_partitions(
@@ -76,20 +79,19 @@ def read_date_partitions(
     path: str,
     start: dt.date,
     end: dt.date,
+    schema: StructType,
     columns: list[str],
     *,
     partition_col: str = "run_date",
 ) -> DataFrame:
     """Rows of a date-partitioned Parquet table for ``[start, end]``.
 
-    The range filter on the partition column prunes directories, so only the
-    requested dates are listed and read.
+    ``schema`` is that of the rows that were written, so a table without any
+    file reads as empty. The range filter on the partition column prunes
+    directories, so only the requested dates are listed and read.
     """
-    table = spark.read.parquet(path)
-    table = table.withColumn(partition_col, F.col(partition_col).cast("date"))
-    return table.where(
-        F.col(partition_col).between(F.lit(start), F.lit(end))
-    ).select(*columns)
+    table = spark.read.schema(schema).parquet(path)
+    return table.where(F.col(partition_col).between(F.lit(start), F.lit(end))).select(*columns)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -100,3 +102,26 @@ def append_rows(df: DataFrame, path: str) -> None:
 def write_json_document(df: DataFrame, path: str) -> None:
     """Write a one-row result as a JSON document (one line per row)."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+CSV_OPTIONS = {
+    "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV with a header and no index, and return what it reads as.
+
+    Texts keep their white space, line breaks, quotes and backslashes. Null,
+    NaN and empty text are written as empty fields, which read as null.
+    """
+    columns = [F.when(~F.isnan(c), F.col(c)).alias(c) if kind in ("double", "float") else F.col(c) for c, kind in df.dtypes]
+    df.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**CSV_OPTIONS, enforceSchema="false").schema(df.schema).csv(path)

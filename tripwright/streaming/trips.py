@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tripwright.functions.dates import trip_run_date
 from tripwright.schemas import EXTRACT_KEYS, TRIP_SCHEMA
 from tripwright.sources import csv_lines
+from tripwright.sources.sinks import is_folder, path_exists
 
 LINES_SCHEMA = T.StructType(
     [
@@ -32,12 +33,16 @@ LINES_SCHEMA = T.StructType(
 )
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+FILES_PER_BATCH = 64
+
+
+def read_stream(spark: SparkSession, table: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the Parquet files of ``table``, a folder of files or one file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    folder, name = table.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -167,10 +172,9 @@ def ingest_stream(lines: DataFrame, root: str, checkpoint: str) -> None:
         ).partitionBy("batch_id").parquet(path)
 
     def _read_upto(path: str, schema: T.StructType, batch_id: int, exact: bool = False) -> DataFrame:
-        try:
-            table = spark.read.parquet(path)
-        except Exception:
+        if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
+        table = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
         cond = F.col("batch_id") == batch_id if exact else F.col("batch_id") <= batch_id
         return table.where(cond).drop("batch_id")
 
@@ -208,11 +212,11 @@ def ingested_result(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/trips").select(*csv_lines.INGESTED_COLUMNS)
 
 
-def trips_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+def trips_stream(spark: SparkSession, table: str) -> DataFrame:
     """A stream of typed trip records."""
-    return read_stream(spark, folder, TRIP_SCHEMA, file_glob)
+    return read_stream(spark, table, TRIP_SCHEMA)
 
 
-def lines_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+def lines_stream(spark: SparkSession, table: str) -> DataFrame:
     """A stream of raw CSV lines."""
-    return read_stream(spark, folder, LINES_SCHEMA, file_glob)
+    return read_stream(spark, table, LINES_SCHEMA)
