@@ -200,7 +200,10 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     node = StructType([StructField(name, LongType()) for name in ("node", "style", "content")])
     schema = plain.drop("html").schema.add("blocks", BinaryType()).add("nodes", ArrayType(node))
     parsed = staged(plain.mapInArrow(_parse, schema), "pages")
-    joined = parsed.drop("nodes").join(low_importance(parsed), "host", "left").drop("host")
+    # A written table has a known size: a small one is sent to all tasks, and
+    # beyond that the pages of a host that has very many are dealt to several.
+    removed = staged(low_importance(parsed), "page-branches")
+    joined = parsed.drop("nodes").join(removed, "host", "left").drop("host")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
