@@ -218,7 +218,8 @@ def near_duplicate_groups(
     groups = smallest.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "least_id", F.coalesce("root", "fp").alias("group_key")
     )
-    ids = groups.groupBy("group_key").agg(F.min("least_id").alias("component_id"))
+    # Written first, so that the join can deal out the members of a large group.
+    ids = staged(groups.groupBy("group_key").agg(F.min("least_id").alias("component_id")), "groups")
     by_fingerprint = groups.select("fp", "group_key").join(ids, "group_key")
     return marked.join(by_fingerprint, F.col("fingerprint") == F.col("fp")).select(
         "doc_id", "text_hash", "fingerprint", "component_id", "group_key"
