@@ -80,13 +80,22 @@ def load_encoder(tokenizer: bytes) -> WordEncoder:
 
 
 class _Words(dict):
-    """Ids of each word with the space before it."""
+    """Ids of each word with the space before it.
+
+    Letters and the mark after them are pieces of their own, so a word that
+    ends in a mark is put together from both and not remembered itself.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self._marks = {mark: encode(mark) for mark in ",.;:!?"}
 
     def __missing__(self, word: str) -> bytes:
+        mark = self._marks.get(word[-1:])
+        letters = word[:-1]
+        if mark and letters.isalpha():
+            return self[letters] + mark
         ids = self[word] = self._encode(f" {word}")
         return ids
 
