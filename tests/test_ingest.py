@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from compare import assert_same_rows, data_dir
 from pyspark.sql import functions as F
@@ -81,3 +83,30 @@ def test_withdrawn_and_corrected_lines_leave_no_trace(spark, scratch):
     rows = [(f, n, line) for f in (january, february) for n, line in ((1, HEADER), (2, GOOD), (3, bad))]
     assert load(rows) == [[("01", 2), ("02", 2)], [("01", 3), ("02", 3)]]
     assert load([(january, 1, HEADER), (january, 2, bad), (january, 3, GOOD)]) == [[("01", 3)], [("01", 2)]]
+
+
+def test_month_files_are_bound_by_header_and_replaced(spark, scratch):
+    # Files made up for the test: February has its columns in reverse and one more.
+    folder = Path(scratch) / "files"
+    folder.mkdir()
+    bad = GOOD.replace(",5.5,", ",x,")
+
+    def load(**files):
+        for month, lines in files.items():
+            (folder / f"yellow_tripdata_2024-{month[1:]}.csv").write_text("".join(f"{line}\n" for line in lines))
+        trips = ingest.load_month_files(spark, str(folder), f"{scratch}/out").collect()
+        tables = (spark.read.parquet(f"{scratch}/out/{t}") for t in ("quarantine", "header_faults"))
+        return [sorted((r.source_month.month, str(r.fare_amount)) for r in trips)] + [
+            sorted(r.source_file[-6:-4] for r in t.collect()) for t in tables
+        ]
+
+    def backwards(line):
+        return ",".join(["new", *line.split(",")[::-1]])
+
+    first = load(
+        m01=[HEADER, GOOD, GOOD, "", bad],
+        m02=[backwards(HEADER), backwards(GOOD), GOOD],
+        m03=[HEADER.replace("VendorID", "vendor"), GOOD],
+    )
+    assert first == [[(1, "5.50"), (1, "5.50"), (2, "5.50")], ["01", "02", "03"], ["03"]]
+    assert load(m01=[HEADER, bad], m03=[HEADER, GOOD]) == [[(2, "5.50"), (3, "5.50")], ["01", "02"], []]

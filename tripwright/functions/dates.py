@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4})-(\d{2})\.csv"
+MONTH_FILE_GLOB = "yellow_tripdata_*.csv"
 DAILY_FILE_PATTERN = r"(\d{4})_(\d{2})_(\d{2})_df\.csv"
 
 

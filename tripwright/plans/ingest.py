@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.dates import as_date, month_file_name
+from tripwright.functions.dates import as_date, file_month, month_file_name
 from tripwright.operators import reports
 from tripwright.plans.daily import (
     EXTRACT_COLUMNS,
@@ -64,6 +64,31 @@ def ingest_trip_csv(spark: SparkSession, tables_dir: str, output: str | None = N
     return written.select("source_file", "line_number", "source_month", *csv_lines.TRIP_COLUMN_NAMES)
 
 
+def load_month_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Typed trips of the monthly CSV files in ``folder``, written by source month.
+
+    Columns are bound by header name; others are ignored. A month that is
+    loaded again replaces all rows it gave before, and other months stay.
+    Lines that do not parse go to ``output/quarantine``. A file whose header
+    lacks a trip column gives no trips and is listed in ``output/header_faults``.
+    """
+    configure(spark)
+    lines, headers = csv_lines.read_month_files(spark, folder)
+    months = [r[0] for r in headers.select(file_month(F.col("source_file"))).collect()]
+    csv_lines.missing_columns(headers).write.mode("overwrite").parquet(f"{output}/header_faults")
+    classified = csv_lines.classify_lines(lines, headers).persist()
+    trips = csv_lines.valid_rows(classified).drop("line_number")
+    rejected = csv_lines.rejected_rows(classified).drop("line_number")
+    rejected = rejected.withColumn("source_month", file_month(F.col("source_file")))
+    try:
+        overwrite_date_partitions(trips, f"{output}/trips", months, partition_col="source_month")
+        overwrite_date_partitions(rejected, f"{output}/quarantine", months, partition_col="source_month")
+    finally:
+        classified.unpersist()
+    written = spark.read.schema(trips.schema).parquet(f"{output}/trips").where(F.col("source_month").isin(months))
+    return written.select("source_file", "source_month", *csv_lines.TRIP_COLUMN_NAMES)
+
+
 def quarantine_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV lines that ingestion rejects, with the reason and failing column."""
     return csv_lines.quarantine(read_lines(spark, tables_dir))

@@ -15,10 +15,10 @@ on the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.dates import file_month
+from tripwright.functions.dates import MONTH_FILE_GLOB, file_month
 from tripwright.operators.joins import join_lookup
 from tripwright.schemas import TRIP_COLUMN_NAMES, TRIP_COLUMNS
 
@@ -90,7 +90,7 @@ def bind_lines(
     ``_failed`` (the first wanted column, in header order, whose field does
     not parse) and ``_missing`` (wanted columns absent from the header).
     ``headers`` (see ``file_headers``) defaults to the header lines among
-    ``lines`` themselves.
+    ``lines`` themselves; when it is given, ``lines`` holds data lines only.
 
     The work is laid out in named steps (split, positions, fields, values,
     checks) so that each is computed once per line: a step used by several
@@ -99,9 +99,10 @@ def bind_lines(
     wanted = columns or TRIP_COLUMN_NAMES
     types = dict(TRIP_COLUMNS)
     idx = range(len(wanted))
-    data = lines.where(F.col("line_number") != HEADER_LINE).where(~is_blank(F.col("line")))
-    known = file_headers(lines) if headers is None else headers
-    bound = join_lookup(data, known, "source_file", "left")
+    if headers is None:
+        headers = file_headers(lines)
+        lines = lines.where(F.col("line_number") != HEADER_LINE)
+    bound = join_lookup(lines.where(~is_blank(F.col("line"))), headers, "source_file", "left")
     base = ["source_file", "line_number", "line"]
     step = bound.select(*base, "_header", split_fields(F.col("line")).alias("_split"))
     step = step.select(
@@ -206,6 +207,30 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return keep_where(classified, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
+def read_month_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines and headers of the monthly CSV files in ``folder``.
+
+    A file's first line is its header. A later line that repeats it is no data
+    either. Large files are read by several tasks, so lines carry no number.
+    """
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", MONTH_FILE_GLOB)
+    text = reader.text(folder).select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+    # One line per monthly file is read here.
+    first = [(path.rsplit("/", 1)[1], reader.text(path).first()) for path in reader.text(folder).inputFiles()]
+    headers = spark.createDataFrame([(name, row and row[0]) for name, row in first], "source_file string, header string")
+    data = text.join(F.broadcast(headers), "source_file").where(F.col("line") != F.col("header"))
+    return (
+        data.select("source_file", F.lit(None).cast("long").alias("line_number"), "line"),
+        headers.select("source_file", split_fields(F.col("header")).alias("_header")),
+    )
+
+
+def missing_columns(headers: DataFrame) -> DataFrame:
+    """Files whose header lacks trip columns, with the names of those columns."""
+    lacking = F.array_except(F.array(*[F.lit(c) for c in TRIP_COLUMN_NAMES]), "_header")
+    return headers.select("source_file", lacking.alias("missing_columns")).where(F.size("missing_columns") > 0)
+
+
 def ingest(lines: DataFrame) -> DataFrame:
     """Typed trips of all valid data lines, with ``source_month``."""
     return valid_rows(classify_lines(lines))
