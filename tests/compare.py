@@ -18,6 +18,7 @@ TABLES = [
     "scoring_requests",
     "sms_messages",
     "stored_extracts",
+    "trip_versions",
 ]
 
 

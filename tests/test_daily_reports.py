@@ -9,7 +9,7 @@ from compare import assert_same_rows
 from pyspark.sql import functions as F
 
 from tripwright.operators import reports
-from tripwright.plans import daily
+from tripwright.plans import corrections, daily
 from tripwright.sqltext import reference_sql
 from tripwright.sources.trips import select_run_dates
 
@@ -24,6 +24,7 @@ ORACLE_JOBS = [
     ("daily_ml_extract", daily.daily_ml_extract),
     ("daily_ml_extract_keep_nulls", daily.daily_ml_extract_keep_nulls),
     ("ml_extract_backfill", daily.ml_extract_backfill),
+    ("corrected_ml_extract", corrections.corrected_ml_extract),
     ("vendor_revenue_items", daily.vendor_revenue_items),
     ("zone_activity_items", daily.zone_activity_items),
     ("publish_daily_extract", daily.publish_daily_extract),
@@ -36,7 +37,7 @@ def test_matches_reference_sql(spark, sf001, name, job):
     assert_same_rows(job(spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name,job", ORACLE_JOBS[:10], ids=[n for n, _ in ORACLE_JOBS[:10]])
+@pytest.mark.parametrize("name,job", ORACLE_JOBS[:11], ids=[n for n, _ in ORACLE_JOBS[:11]])
 def test_odd_tables(spark, odd, name, job):
     assert_same_rows(job(spark, odd), reference_sql(name), odd)
 
@@ -155,3 +156,14 @@ def test_items_of_a_range_are_those_of_its_days(spark, sf001):
     whole = daily.zone_activity_items_backfill(spark, sf001, "2024-01-27", "2024-01-28").collect()
     days = [r for d in ("2024-01-27", "2024-01-28") for r in daily.zone_activity_items(spark, sf001, d).collect()]
     assert whole and sorted(whole) == sorted(days)
+
+
+def test_scheduled_run_writes_the_day_before(spark, sf001):
+    rows = {r.output: (r.run_date, r.rows) for r in daily.scheduled_daily_run(spark, sf001, "2024-03-01").collect()}
+    day = dt.date(2024, 2, 29)
+    assert rows == {
+        "vendor_revenue": (day, daily.vendor_daily_revenue(spark, sf001, day).count()),
+        "zone_activity": (day, daily.zone_daily_activity(spark, sf001, day).count()),
+        "ml_extract": (day, daily.daily_ml_extract(spark, sf001, day).count()),
+    }
+    assert rows["ml_extract"][1] > 0

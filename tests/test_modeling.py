@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import duration_seconds
 from tripwright.ml import models, registry
-from tripwright.ml.requests import samples
-from tripwright.plans import modeling
+from tripwright.ml.features import feature_rows, value_shares
+from tripwright.ml.requests import replies, samples
+from tripwright.plans import daily, modeling
+from tripwright.sources.extracts import EXTRACT_ROW_COLUMNS
 from tripwright.sources.sinks import export_csv
 from tripwright.sqltext import reference_sql
 
@@ -58,6 +60,21 @@ def test_models_beat_the_constant(spark, scale):
     assert lin.train_mse <= lin.train_baseline_mse
     report = modeling.evaluation_report(spark, tables).first()
     assert abs(report.regression_metrics.mse.value - gbt.mse) <= 1e-9 * gbt.mse
+    bands = modeling.model_error_by_duration(spark, tables).collect()
+    assert {b.band for b in bands} <= set(models.DURATION_BANDS) and sum(b.n_test for b in bands) == gbt.n_test
+    assert sum(b.n_test * b.mse for b in bands) / gbt.n_test == pytest.approx(gbt.mse)
+    assert sum(b.n_test * b.baseline_mse for b in bands) / gbt.n_test == pytest.approx(gbt.baseline_mse)
+    assert sum(b.error_share for b in bands) == pytest.approx(1)
+
+
+def test_a_model_learns_from_the_trips_themselves(spark):
+    tables = data_dir("sf0.001")
+    run = modeling.train_from_trips(spark, tables).first()
+    extract = daily.ml_extract_backfill(spark, tables)
+    assert run.n_rows == run.n_train + run.n_test == extract.count()
+    assert run.run_dates == extract.select("run_date").distinct().count()
+    assert run.train_mse <= run.train_baseline_mse
+    assert run.version > spark.read.parquet(f"{tables}/model_runs.parquet").agg(F.max("version")).first()[0]
 
 
 def test_roundtrip_predicts_the_same(spark):
@@ -96,6 +113,75 @@ def test_sample_fields_are_plain_numbers(spark):
     assert [r.improvement_surcharge for r in got] == days
 
 
+@pytest.fixture()
+def small_tables(spark, scratch):
+    """Three extract rows, one with a broken timestamp, and one request; all made up."""
+    rows = [
+        ("2024_02_01_df.csv", 0, 1, "2024-02-01 08:00:00", "2024-02-01 09:10:00", 1.0, 4, 7, 1.0, 10.0, 2.5, 2, 1, None),
+        ("2024_02_01_df.csv", 1, 1, "2024-02-01 23:50:00", "2024-02-02 00:10:00", 1.0, 4, 4, 0.3, 10.0, 2.5, 2, 1, None),
+        ("2024_02_03_df.csv", 0, 3, "x", "2024-02-03 05:00:00", 1.0, 10, 7, 1.0, 10.0, 2.5, 2, 1, None),
+    ]
+    kinds = ["string", "long", "int", "string", "string", "double", "int", "int", "double", "double", "double", "int", "long", "string"]
+    schema = ", ".join(f"{c} {k}" for c, k in zip(EXTRACT_ROW_COLUMNS, kinds))
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/extract_rows.parquet")
+    body = '{"samples": [{"day": 3, "PULocationID": 99}]}'
+    spark.createDataFrame([(1, "application/json", body)], "request_id long, content_type string, body string").write.parquet(
+        f"{scratch}/scoring_requests.parquet"
+    )
+    return scratch
+
+
+def test_features_by_hand(spark, small_tables):
+    high, low = 0.5**0.5, -(2**0.5)
+    found = {(r.source_file[8:10], r.row_index): r.features for r in modeling.assemble_features(spark, small_tables).collect()}
+    # surcharge | day 1, 3 | pickup 4, 10 | drop-off 4, 7 | month 2 | pickup hour 8, 23 | drop-off hour 0, 5, 9
+    assert found == {
+        ("01", 0): pytest.approx([high, 1, 0, 1, 0, 0, 1, 1, 1, 0, 0, 0, 1]),
+        ("01", 1): pytest.approx([low, 1, 0, 1, 0, 1, 0, 1, 0, 1, 1, 0, 0]),
+        ("03", 0): pytest.approx([high, 0, 1, 0, 1, 0, 1, 1, 1, 0, 0, 1, 0]),
+    }
+    encoded = modeling.encode_request_features(spark, small_tables).collect()
+    assert [r.features for r in encoded] == [pytest.approx([high, 0, 1, 0, 0, 0, 1, 1, 1, 0, 1, 0, 0])]
+
+
+def test_training_tables_by_hand(spark, small_tables):
+    scanned = modeling.scan_daily_extracts(spark, small_tables).collect()
+    assert sorted((r.run_date.day, r.tpep_pickup_datetime and r.tpep_pickup_datetime.hour) for r in scanned) == [(1, 8), (1, 23), (3, None)]
+    assert modeling.scan_daily_extracts(spark, small_tables, "2024-02-02", "2024-02-03").count() == 1
+    splits = {(r.source_file, r.row_index): r.split for r in modeling.train_test_split(spark, small_tables).collect()}
+    data = modeling.training_dataset(spark, small_tables).collect()
+    rows = {(r.run_date.day, r.dropoff_hour, r.pickup_hour, r.duration) for r in data}
+    assert rows == {(1, 9, 8, 4200.0), (1, 0, 23, 1200.0), (3, 5, None, None)}
+    assert sorted(r.split for r in data) == sorted(splits.values())
+    sunk = modeling.sink_split_datasets(spark, small_tables)
+    assert {tuple(r) for r in sunk.collect()} == {(r.split, *r[1:-1]) for r in data}
+    medians = {r.column: (r.median, r.n) for r in modeling.approx_fit_medians(spark, small_tables).collect()}
+    assert medians == {"improvement_surcharge": (1.0, 3), "duration": (1200.0, 2)}
+
+
+def test_request_drift_by_hand(spark, small_tables):
+    rows = modeling.request_drift_report(spark, small_tables).collect()
+    found = {(r.feature, r.value): (r.training_rows, r.samples, r.training_share, r.sample_share) for r in rows}
+    assert len(rows) == len(found) == 17
+    assert found["day", 1] == (2, 0, pytest.approx(2 / 3), 0)
+    assert found["day", 3] == (1, 1, pytest.approx(1 / 3), 1)
+    assert found["PULocationID", 99] == (0, 1, 0, 1)
+    assert found["pickup_hour", None] == (1, 1, pytest.approx(1 / 3), 1)
+    spark.read.parquet(f"{small_tables}/scoring_requests.parquet").limit(0).write.parquet(f"{small_tables}/none")
+    rest = value_shares(
+        feature_rows(spark.read.parquet(f"{small_tables}/extract_rows.parquet")),
+        samples(spark.read.parquet(f"{small_tables}/none")),
+    )
+    assert {r.sample_share for r in rest.collect()} == {None}
+
+
+def test_replies_keep_the_order_of_samples(spark):
+    accepted = spark.createDataFrame([(1,), (2,)], "request_id long")
+    predictions = spark.createDataFrame([(1, 2, 3.0), (1, 0, 1.0), (1, 1, 2.5)], "request_id long, sample_index int, prediction double")
+    found = {r.request_id: (r.reply, r.n_predictions) for r in replies(accepted, predictions).collect()}
+    assert found == {1: ("[1.0,2.5,3.0]", 3), 2: ("[]", 0)}
+
+
 def test_training_csv_keeps_texts(spark, scratch):
     texts = ["a,b", ' "q" ', "two\nlines\r\nmore", "back\\slash", "", None, "é", "\\"]
     df = spark.createDataFrame([(i, t, float("nan") if i == 1 else i / 3) for i, t in enumerate(texts)], "n int, t string, x double")

@@ -8,7 +8,7 @@ merge on one task stays small however many rows there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import seconds_between, timestamp_from_text
@@ -30,18 +30,9 @@ def split_of(*columns: Column, seed: int = SPLIT_SEED) -> Column:
     return F.when(bucket < TEST_SHARE_TENTHS, F.lit("test")).otherwise(F.lit("train"))
 
 
-def training_rows(rows: DataFrame) -> DataFrame:
-    """Extract rows as model inputs: seven features, the label and the split.
-
-    One row per stored row, repeats included (``counts`` is not a weight).
-    The label is drop-off minus pickup in seconds, null when a timestamp is
-    not valid text.
-    """
-    pickup = timestamp_from_text(F.col("tpep_pickup_datetime"))
-    dropoff = timestamp_from_text(F.col("tpep_dropoff_datetime"))
-    split = split_of(*[F.col(c) for c in rows.columns])
-    return with_run_date(rows).select(
-        "run_date",
+def _inputs(pickup: Column, dropoff: Column) -> list[Column | str]:
+    """The model's inputs and label, from an extract's columns and its typed timestamps."""
+    return [
         "day",
         "PULocationID",
         "DOLocationID",
@@ -50,8 +41,29 @@ def training_rows(rows: DataFrame) -> DataFrame:
         F.hour(pickup).alias("pickup_hour"),
         F.hour(dropoff).alias("dropoff_hour"),
         seconds_between(pickup, dropoff).alias(LABEL),
-        split.alias("split"),
-    )
+    ]
+
+
+def _typed_timestamps() -> tuple[Column, Column]:
+    return timestamp_from_text(F.col("tpep_pickup_datetime")), timestamp_from_text(F.col("tpep_dropoff_datetime"))
+
+
+def training_rows(rows: DataFrame) -> DataFrame:
+    """Stored extract rows as model inputs: seven features, the label and the split.
+
+    One row per stored row, repeats included (``counts`` is not a weight).
+    The label is drop-off minus pickup in seconds, null when a timestamp is
+    not valid text.
+    """
+    split = split_of(*[F.col(c) for c in rows.columns])
+    return with_run_date(rows).select("run_date", *_inputs(*_typed_timestamps()), split.alias("split"))
+
+
+def extract_training_rows(extract: DataFrame) -> DataFrame:
+    """The same for extract rows straight from the trips, whose timestamps are typed."""
+    split = split_of(*[F.col(c) for c in extract.columns])
+    inputs = _inputs(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return extract.select("run_date", *inputs, split.alias("split"))
 
 
 def row_splits(rows: DataFrame) -> DataFrame:
@@ -139,6 +151,8 @@ def fit_mean_std(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             F.avg(x).alias(f"avg_{i}"),
             F.var_pop(x).alias(f"var_{i}"),
             F.median(x).alias(f"med_{i}"),
+            # The filled-in median lies between the two, so it changes neither.
+            (F.min(x) == F.max(x)).alias(f"same_{i}"),
         ]
     row = df.agg(*aggs)
     structs = []
@@ -149,8 +163,9 @@ def fit_mean_std(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         var = F.try_divide(n * (v + (a - mean) * (a - mean)) + k * (m - mean) * (m - mean), N)
         var = F.when(n == N, v).otherwise(var)
         mean = F.when(n == N, a).otherwise(mean)
-        std = F.sqrt(F.greatest(var, F.lit(0.0)))
-        scale = F.when(std.isNull() | (std <= F.lit(1e-12) * F.greatest(F.abs(mean), F.lit(1.0))), 1.0).otherwise(std)
+        # Rounding can leave a constant column a tiny deviation.
+        std = F.when(F.col(f"same_{i}"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+        scale = F.when(std > 0, std).otherwise(1.0)
         structs.append(
             F.struct(F.lit(c).alias("column"), mean.alias("mean"), std.alias("std"), scale.alias("scale"))
         )
@@ -186,8 +201,6 @@ def fit_categories(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     Levels sort numerically (2 before 10). The window runs over one
     column's distinct levels, a set bounded by the value domain.
     """
-    from pyspark.sql import Window
-
     cols = columns or CATEGORICAL_FEATURES
     levels = _unpivot(df, cols, "int").where(F.col("value").isNotNull()).distinct()
     slot = F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1
@@ -196,25 +209,35 @@ def fit_categories(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def feature_rows(rows: DataFrame) -> DataFrame:
     """Model inputs of stored extract rows, keeping file and index."""
-    pickup = timestamp_from_text(F.col("tpep_pickup_datetime"))
-    dropoff = timestamp_from_text(F.col("tpep_dropoff_datetime"))
-    return rows.select(
-        "source_file",
-        "row_index",
-        "day",
-        "PULocationID",
-        "DOLocationID",
-        "month",
-        F.col("improvement_surcharge").cast("double").alias("improvement_surcharge"),
-        F.hour(pickup).alias("pickup_hour"),
-        F.hour(dropoff).alias("dropoff_hour"),
-        seconds_between(pickup, dropoff).alias(LABEL),
+    return rows.select("source_file", "row_index", *_inputs(*_typed_timestamps()))
+
+
+def value_shares(training: DataFrame, samples: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """How often each value of the categorical inputs occurs in training and in requests.
+
+    One row per input and value that either side has; null is a value of its
+    own. Both sides are stacked and counted together, so tasks pass on one row
+    per value, and the totals come from those few rows.
+    """
+    cols = columns or CATEGORICAL_FEATURES
+    both = _unpivot(training, cols, "int").select("*", F.lit(1).alias("old"), F.lit(0).alias("new")).unionAll(
+        _unpivot(samples, cols, "int").select("*", F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    counted = both.groupBy(F.col("column").alias("feature"), "value").agg(
+        F.sum("old").alias("training_rows"), F.sum("new").alias("samples")
+    )
+    whole = Window.partitionBy("feature")
+    return counted.select(
+        "*",
+        F.try_divide("training_rows", F.sum("training_rows").over(whole)).alias("training_share"),
+        F.try_divide("samples", F.sum("samples").over(whole)).alias("sample_share"),
     )
 
 
 __all__ = [
     "MODEL_FEATURES",
     "training_rows",
+    "extract_training_rows",
     "row_splits",
     "fit_medians",
     "approx_fit_medians",
@@ -222,4 +245,5 @@ __all__ = [
     "fit_modes",
     "fit_categories",
     "feature_rows",
+    "value_shares",
 ]

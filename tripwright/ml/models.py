@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.ml.preprocess import feature_pipeline
@@ -20,6 +20,7 @@ from tripwright.schemas import LABEL
 MODEL_GROUP = "trip-duration-regressor"
 SEED = 40
 
+
 def regressor(kind: str = "gbt"):
     """The squared-error regressor of a model kind."""
     if kind == "gbt":
@@ -92,6 +93,27 @@ def test_mse(model: PipelineModel, test: DataFrame) -> float | None:
     return squared_errors(model, test).agg(F.avg("_sq")).first()[0]
 
 
+# Bands of trip lengths, each with the number of seconds it stays below.
+DURATION_BANDS = {"negative": 0, "under_1h": 3600, "1h_to_3h": 10800, "3h_to_24h": 86400, "over_24h": float("inf")}
+
+
+def errors_by_duration(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
+    """The test error in each band of true durations, and its part of the whole error.
+
+    The baseline predicts the mean training label for every row.
+    """
+    band = F.coalesce(*[F.when(F.col(LABEL) < below, name) for name, below in DURATION_BANDS.items()])
+    apart = F.col(LABEL) - F.lit(train.agg(F.avg(LABEL)).first()[0])
+    bands = squared_errors(model, test).groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg("_sq").alias("mse"),
+        F.avg(apart * apart).alias("baseline_mse"),
+        F.sum("_sq").alias("_sum"),
+    )
+    whole = F.sum("_sum").over(Window.partitionBy())  # over five rows at most
+    return bands.select("band", "n_test", "mse", "baseline_mse", F.try_divide("_sum", whole).alias("error_share"))
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Save preprocessing and regressor together at a new path."""
     model.write().save(path)

@@ -17,6 +17,7 @@ from tripwright.ml import features as feats
 from tripwright.ml import models, registry
 from tripwright.ml import requests as rq
 from tripwright.ml.preprocess import fit_features
+from tripwright.plans.daily import FULL_SPAN, ml_extract_table
 from tripwright.schemas import LABEL, MODEL_FEATURES
 from tripwright.session import configure, job_dir, table_path
 from tripwright.sources import extracts
@@ -177,14 +178,9 @@ def _registry(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-def train_model(spark: SparkSession, tables_dir: str, kind: str = "gbt") -> tuple[DataFrame, str]:
-    """Fit, evaluate, save and report a duration model.
-
-    Returns one row of errors (see ``models.evaluate``) and the artifact's path.
-    """
-    train, test = _split_rows(spark, tables_dir)
+def _fit_and_save(spark: SparkSession, train: DataFrame, test: DataFrame, kind: str, base: str) -> tuple[DataFrame, str]:
+    """Fit a model and save it and its report under ``base``; its errors and the artifact's path."""
     model = models.fit_model(train, kind)
-    base = _new_model_dir(spark, tables_dir, kind)
     models.save_model(model, f"{base}/artifact")
     errors = models.evaluate(model, train, test)
     result = spark.createDataFrame(errors.collect(), errors.schema)
@@ -192,15 +188,28 @@ def train_model(spark: SparkSession, tables_dir: str, kind: str = "gbt") -> tupl
     return result, f"{base}/artifact"
 
 
-def _train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """Errors of a newly trained duration model and its version in the registry."""
-    result, path = train_model(spark, tables_dir)
+def train_model(spark: SparkSession, tables_dir: str, kind: str = "gbt") -> tuple[DataFrame, str]:
+    """Fit, evaluate, save and report a duration model.
+
+    Returns one row of errors (see ``models.evaluate``) and the artifact's path.
+    """
+    return _fit_and_save(spark, *_split_rows(spark, tables_dir), kind, _new_model_dir(spark, tables_dir, kind))
+
+
+def _register(spark: SparkSession, tables_dir: str, errors: DataFrame, path: str) -> int:
+    """Append a trained model to the registry; its version there."""
     registry_path = _registry(spark, tables_dir)
     runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(registry_path)
-    run = registry.new_run(runs, group=models.MODEL_GROUP, mse=result.first()["mse"], model_path=path)
+    run = registry.new_run(runs, group=models.MODEL_GROUP, mse=errors.first()["mse"], model_path=path)
     run = spark.createDataFrame(run.collect(), run.schema)
     registry.register_run(registry_path, run)
-    return result, run.first()["version"]
+    return run.first()["version"]
+
+
+def _train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """Errors of a newly trained duration model and its version in the registry."""
+    result, path = train_model(spark, tables_dir)
+    return result, _register(spark, tables_dir, result, path)
 
 
 def train_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,6 +223,25 @@ def linear_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.select(*ERROR_COLUMNS, "train_mse", "train_baseline_mse")
 
 
+def train_from_trips(spark: SparkSession, tables_dir: str, start=FULL_SPAN[0], end=FULL_SPAN[1]) -> DataFrame:
+    """From monthly trips to a registered duration model in one run.
+
+    The daily extracts are written by run date, and the model learns from what
+    they give back. Its artifact lies apart from those of models trained on the
+    stored extracts, so scoring goes on with the latter.
+    """
+    extract = ml_extract_table(spark, tables_dir, start, end)
+    data = feats.extract_training_rows(extract)
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    base = job_dir(spark, tables_dir, "trip_models", uuid.uuid4().hex)
+    errors, path = _fit_and_save(spark, train, test, "gbt", base)
+    version = _register(spark, tables_dir, errors, path)
+    size = extract.agg(F.countDistinct("run_date").alias("run_dates"), F.count(F.lit(1)).alias("n_rows"))
+    return size.crossJoin(errors).select(
+        "run_dates", "n_rows", "n_train", "n_test", "mse", "train_mse", "train_baseline_mse", F.lit(version).cast("long").alias("version")
+    )
+
+
 def _artifact(spark: SparkSession, tables_dir: str):
     """The newest duration model trained here, trained first when there is none yet."""
     own = job_dir(spark, tables_dir, "models")
@@ -239,6 +267,11 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def model_error_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's test error by true trip length, since a few very long trips dominate it."""
+    return models.errors_by_duration(_artifact(spark, tables_dir), *_split_rows(spark, tables_dir))
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of a freshly fitted model and of its saved-and-reloaded copy."""
     train, test = _split_rows(spark, tables_dir)
@@ -263,6 +296,11 @@ def parse_samples_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.samples(_requests(spark, tables_dir))
 
 
+def request_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per value of each categorical input, its share in training rows and in request samples."""
+    return feats.value_shares(_feature_rows(spark, tables_dir), rq.samples(_requests(spark, tables_dir)))
+
+
 def reject_bad_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that cannot be accepted, with the reason."""
     return rq.rejected(_requests(spark, tables_dir))
