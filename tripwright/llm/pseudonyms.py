@@ -35,8 +35,10 @@ PATTERNS = {
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d|[./-]\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!\d|-\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d|-\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d|-\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:(?! \d+[./]\d)[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d|-\d)",
 }
+# Kinds written in groups, so that a number after a space may not belong to them.
+GROUPED = {"iban", "card", "phone"}
 _FINDERS = [(kind, re.compile(pattern)) for kind, pattern in PATTERNS.items()]
 _ANY = re.compile("|".join(f"(?P<{kind}>{p.replace('?P<value>', '')})" for kind, p in PATTERNS.items()))
 _POSSIBLE = re.compile(r"[0-9@=]|AKIA|ASIA|(?i:passw|pwd|secret|token|api_?key)")
@@ -187,7 +189,7 @@ class Pseudonyms:
 
     def card(self, value: str) -> str:
         digits = re.sub(r"\D", "", value)
-        if luhn_digit(digits[:-1]) != digits[-1] or digits[0] == "0":
+        if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1] or digits[0] == "0":
             return value
         body = self._digits(digits[:-1], "card", lambda d: d[0] != "0")
         return _refill(value, body + luhn_digit(body))
@@ -195,7 +197,7 @@ class Pseudonyms:
     def phone(self, value: str) -> str:
         code = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0]
         digits = re.sub(r"\D", "", value[len(code) :])
-        if not 6 <= len(digits) <= 14 or digits[0] == "0" and not code:
+        if not (len(digits) == 10 if code == "+1" else 6 <= len(digits) <= 14) or digits[0] == "0" and not code:
             return value
         moved = self._digits(digits, f"phone{code}", lambda d: (d[0] == "0") == (digits[0] == "0"))
         return code + _refill(value[len(code) :], moved)
@@ -209,23 +211,33 @@ class Pseudonyms:
         return "\n".join([self._line(x, found) if _POSSIBLE.search(x) else x for x in lines]), found
 
     def _line(self, text: str, found: dict[str, int]) -> str:
-        def one(match: re.Match) -> str:
-            whole = match[0]
-            for kind, finder in _FINDERS:
-                own = finder.match(text, match.start())
-                if not own:
-                    continue
-                value = own["value"] if kind == "secret" else own[0]
-                new = getattr(self, kind)(value)
-                if new != value:
-                    found[kind] = found.get(kind, 0) + 1
-                    start = own.start("value" if kind == "secret" else 0) - own.start()
-                    end = own.end() - own.start()
-                    # What another kind would have taken in beyond this value stays.
-                    return whole[:start] + new + self._line(whole[end:], found)
-            return whole
-
-        return _ANY.sub(one, text)
+        out, done, at = [], 0, 0
+        while match := _ANY.search(text, at):
+            value = self._value_at(text, match.start())
+            if value:
+                kind, start, at, new = value
+                found[kind] = found.get(kind, 0) + 1
+                out += text[done:start], new
+                done = at
+            else:
+                # No valid value begins here, but one may begin at the next group.
+                space = text.find(" ", match.start() + 1, match.end())
+                at = match.end() if space < 0 else space + 1
+        return "".join([*out, text[done:]])
+
+    def _value_at(self, text: str, at: int) -> tuple[str, int, int, str] | None:
+        """Kind, start, end and pseudonym of the valid value that is found at a place."""
+        for kind, finder in _FINDERS:
+            own = finder.match(text, at)
+            if not own:
+                continue
+            start, end = own.span("value" if kind == "secret" else 0)
+            while end > start:
+                new = getattr(self, kind)(text[start:end])
+                if new != text[start:end]:
+                    return kind, start, end, new
+                end = text.rfind(" ", start, end) if kind in GROUPED else start
+        return None
 
 
 def pseudonymize(
