@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from compare import assert_same_rows
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators import reports
 from tripwright.plans import corrections, daily
+from tripwright.session import job_dir
 from tripwright.sqltext import reference_sql
 from tripwright.sources.trips import select_run_dates
 
@@ -167,3 +169,11 @@ def test_scheduled_run_writes_the_day_before(spark, sf001):
         "ml_extract": (day, daily.daily_ml_extract(spark, sf001, day).count()),
     }
     assert rows["ml_extract"][1] > 0
+
+
+def test_published_files_are_in_index_order(spark, sf001):
+    n = daily.publish_daily_extract(spark, sf001, "2024-01-28").count()
+    folder = Path(job_dir(spark, sf001, "published_extracts"), "2024_01_28_df.csv")
+    lines = [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    index = [int(line.split(",")[0]) for line in lines if line[0].isdigit()]
+    assert n > 8 and index == list(range(n))

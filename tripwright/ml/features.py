@@ -133,8 +133,8 @@ def approx_fit_medians(
     ).select("s.*")
 
 
-def fit_mean_std(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Mean and population deviation after filling nulls with the median.
+def numeric_statistics(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Median, and mean and population deviation after filling nulls with it.
 
     One pass: the non-null values' count, mean, population variance and
     median are aggregated together, and the ``k`` filled-in copies of the
@@ -167,21 +167,30 @@ def fit_mean_std(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         std = F.when(F.col(f"same_{i}"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
         scale = F.when(std > 0, std).otherwise(1.0)
         structs.append(
-            F.struct(F.lit(c).alias("column"), mean.alias("mean"), std.alias("std"), scale.alias("scale"))
+            F.struct(F.lit(c).alias("column"), m.alias("median"), mean.alias("mean"), std.alias("std"), scale.alias("scale"))
         )
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
-def fit_modes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Most frequent non-null value per column, smallest on ties, with its count."""
-    cols = columns or CATEGORICAL_FEATURES
-    counted = (
-        _unpivot(df, cols, "int")
+def fit_mean_std(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Mean, population deviation and scale of the numeric inputs after median filling."""
+    return numeric_statistics(df, columns).drop("median")
+
+
+def value_frequencies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """How often each non-null value of the categorical inputs occurs."""
+    return (
+        _unpivot(df, columns or CATEGORICAL_FEATURES, "int")
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
-    best = counted.groupBy("column").agg(
+
+
+def fit_modes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Most frequent non-null value per column, smallest on ties, with its count."""
+    cols = columns or CATEGORICAL_FEATURES
+    best = value_frequencies(df, cols).groupBy("column").agg(
         F.max(F.struct("frequency", (-F.col("value")).alias("neg"))).alias("b")
     )
     return (
@@ -241,7 +250,9 @@ __all__ = [
     "row_splits",
     "fit_medians",
     "approx_fit_medians",
+    "numeric_statistics",
     "fit_mean_std",
+    "value_frequencies",
     "fit_modes",
     "fit_categories",
     "feature_rows",

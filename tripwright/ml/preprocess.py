@@ -71,16 +71,16 @@ class TripImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultParam
 
     def _fit(self, dataset: DataFrame) -> "TripImputerModel":
         num, cat = self.getNumericCols(), self.getCategoricalCols()
-        stats = {"numeric": {}, "categorical": {}}
-        for r in feats.fit_mean_std(dataset, num).collect():
-            stats["numeric"][r["column"]] = {"mean": r["mean"], "scale": r["scale"]}
-        for r in feats.fit_medians(dataset, num).collect():
-            stats["numeric"][r["column"]]["median"] = r["median"]
-        for r in feats.fit_modes(dataset, cat).collect():
-            stats["categorical"][r["column"]] = {"mode": r["mode"], "levels": []}
-        levels = feats.fit_categories(dataset, cat).orderBy("column", "slot").collect()
-        for r in levels:
-            stats["categorical"][r["column"]]["levels"].append(r["value"])
+        numeric = {
+            r["column"]: {k: r[k] for k in ("median", "mean", "scale")} for r in feats.numeric_statistics(dataset, num).collect()
+        }
+        frequencies: dict[str, dict[int, int]] = {c: {} for c in cat}
+        for r in feats.value_frequencies(dataset, cat).collect():  # one row per category level
+            frequencies[r["column"]][r["value"]] = r["frequency"]
+        categorical = {
+            c: {"mode": min(n, key=lambda v: (-n[v], v), default=None), "levels": sorted(n)} for c, n in frequencies.items()
+        }
+        stats = {"numeric": numeric, "categorical": categorical}
         model = TripImputerModel(numericCols=num, categoricalCols=cat, stats=json.dumps(stats))
         return self._copyValues(model)
 

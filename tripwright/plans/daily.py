@@ -241,12 +241,12 @@ def write_published_extract(published: DataFrame, root: str, dates: list[dt.date
     """Write each run date's extract as ``root/YYYY_MM_DD_df.csv``.
 
     The file keeps the published layout: a header row and an unnamed
-    leading index column. Rows are range-partitioned and sorted by index,
-    so the part files of a date read back in index order. A date without
-    rows has its old file replaced by an empty one.
+    leading index column. Numbering left the rows laid out in index order,
+    which the part files keep. A date without rows has its old file replaced
+    by an empty one.
     """
     for d in dates:
-        day_rows = published.where(F.col("run_date") == F.lit(d)).orderBy("row_index")
+        day_rows = published.where(F.col("run_date") == F.lit(d))
         layout = day_rows.select(
             F.col("row_index").alias(""),
             *[F.col(c) for c in EXTRACT_KEYS],
