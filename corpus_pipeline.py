@@ -8,15 +8,21 @@ next stage's ``docs``, so a lost executor costs at most the running stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwright.llm import byte_bpe, decontaminate, pseudonyms, quality, queries, simhash
 from tripwright.llm.common import staged
 from tripwright.session import table_path
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with the lengths that their texts have now."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.keep_good_documents(docs)
+    """Drop documents that fail the quality rules, and boilerplate lines from the others."""
+    return _measured(quality.keep_good_documents(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets by pseudonyms."""
-    return pseudonyms.pseudonymize(docs, queries.pseudonym_key(), counts_column=None, kinds_column=None)
+    return _measured(pseudonyms.pseudonymize(docs, queries.pseudonym_key(), counts_column=None, kinds_column=None))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

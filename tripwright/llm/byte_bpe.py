@@ -213,7 +213,11 @@ class ByteBpe:
         new = {word for own in words for word in own if word not in known}
         if new:
             self._learn(list(new))
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
+        for word in new:
+            if len(word) > LONGEST_ROW:  # rare, and large enough to fill the memory
+                del known[word]
+        return encoded
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ids stand for."""

@@ -7,19 +7,26 @@ counted. Lines in too many of a host's documents are taken out, and a document
 that loses most of its words this way is rejected.
 
 Copies of one article would make all of its lines look like boilerplate.
-Documents are therefore told apart by the smallest of their line hashes, which
-copies and near copies mostly share, so that a group of copies counts about
-once.
+Documents are therefore told apart by one of their lines, drawn by hash with
+odds in proportion to its words. Copies and near copies mostly draw the same
+one, so that a group of copies counts about once, while a short notice is
+rarely drawn. Where a line's own holders are counted, it never stands for them.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from .common import free_name, map_texts, row_keys, staged
+from .common import free_name, map_texts, prepare_workers, row_keys, staged
 
 LEAST_WORDS = 20
 REPEAT_WINDOW = 8
@@ -68,10 +75,28 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
-def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int]]:
-    """Words, their characters, symbols, repeated lines and words; line hashes and words."""
-    import xxhash
+def line_hash(words: list[bytes]) -> int:
+    """Hash of a normalised line: its lower-case words with single spaces."""
+    return xxhash.xxh64_intdigest(b" ".join(words)) - 2**63
+
+
+def without_lines(text: str, removed: set[int]) -> str:
+    """``text`` without the lines whose hashes are in ``removed``."""
+    lines = text.split("\n")
+    return "\n".join([x for x in lines if line_hash(x.encode("utf-8", "surrogatepass").lower().split()) not in removed])
+
+
+def drawn_lines(line_words: dict[int, int]) -> list[int]:
+    """The two lines, by hash, that are drawn first with odds in proportion to their words."""
+
+    def turn(line: int) -> tuple[float, int]:
+        return -math.log((line + 2**63 + 1) / (2**64 + 1)) / line_words[line], line
+
+    return heapq.nsmallest(2, line_words, key=turn)
+
 
+def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int], list[int]]:
+    """Words, their characters, symbols, repeated lines and words; line hashes and words; drawn lines."""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip(_SPACES)]
@@ -79,7 +104,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int
     counts: dict[int, int] = {}
     for line in lines:
         own = line.lower().split()
-        key = xxhash.xxh64_intdigest(b" ".join(own)) - 2**63
+        key = line_hash(own)
         counts[key] = counts.get(key, 0) + len(own)
     return (
         len(words),
@@ -89,6 +114,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int
         repeated_words(words),
         list(counts),
         list(counts.values()),
+        drawn_lines(counts),
     )
 
 
@@ -103,12 +129,14 @@ def fails_basic_rules(n_words: Column, n_repeat_words: Column) -> Column:
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
     """Lines (``host``, ``line``) that over the allowed share of a host's documents hold.
 
-    ``lines`` has ``host``, ``sketch`` (what tells documents apart) and the
-    array ``line_hashes``.
+    ``lines`` has ``host`` and the arrays ``line_hashes`` and ``drawn`` (what
+    tells documents apart).
     """
-    documents = lines.groupBy("host").agg(F.countDistinct("sketch").alias("documents"))
+    first, second = F.get("drawn", F.lit(0)), F.get("drawn", F.lit(1))
+    documents = lines.groupBy("host").agg(F.countDistinct(first).alias("documents"))
     counted = (
-        lines.select("host", "sketch", F.explode("line_hashes").alias("line"))
+        lines.select("host", first.alias("first"), second.alias("second"), F.explode("line_hashes").alias("line"))
+        .select("host", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("holder"))
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("holders"))
@@ -117,12 +145,17 @@ def boilerplate_lines(lines: DataFrame) -> DataFrame:
     return counted.join(documents, "host").where(F.col("holders") > LINE_SHARE * F.col("documents")).select("host", "line")
 
 
+def _host(host_column: str) -> Column:
+    return F.coalesce(F.col(host_column).cast("string"), F.lit(""))
+
+
 def quality_verdicts(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source"
 ) -> DataFrame:
     """Counts and verdict of every row of ``docs``.
 
-    Returns the id, ``text_hash``, the counts, ``boilerplate_words``,
+    Returns the id, ``text_hash``, ``host``, the counts, ``boilerplate_words``,
+    ``boilerplate_lines`` (hashes of the lines to take out, null if none),
     ``base_failed`` and ``kept``. A null text has no words and fails. Rows
     without a host are judged together. Repeated rows are returned as often
     as they occur.
@@ -131,7 +164,7 @@ def quality_verdicts(
     narrow = docs.select(
         F.col(id_column).alias("doc_id"),
         text_key.alias("text_hash"),
-        F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
+        _host(host_column).alias("host"),
         F.col(text_column).alias("text"),
     )
 
@@ -140,12 +173,11 @@ def quality_verdicts(
 
     added = StructType(
         [StructField(c, LongType()) for c in COUNTS]
-        + [StructField(c, ArrayType(LongType())) for c in ("line_hashes", "line_words")]
+        + [StructField(c, ArrayType(LongType())) for c in ("line_hashes", "line_words", "drawn")]
     )
     counted = staged(
         map_texts(narrow, "text", make, added)
         .drop("text")
-        .withColumn("sketch", F.array_min("line_hashes"))
         .withColumn("base_failed", fails_basic_rules(F.col("n_words"), F.col("n_repeat_words"))),
         "text-counts",
     )
@@ -157,14 +189,16 @@ def quality_verdicts(
         .distinct()
         .join(common, ["host", "line"])
         .groupBy("host", "text_hash")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .agg(F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate_lines"))
     )
     boilerplate = F.coalesce("boilerplate_words", F.lit(0))
     return counted.join(lost, ["host", "text_hash"], "left").select(
         "doc_id",
         "text_hash",
+        "host",
         *COUNTS,
         boilerplate.alias("boilerplate_words"),
+        "boilerplate_lines",
         "base_failed",
         (~F.col("base_failed") & (boilerplate <= MOST_BOILERPLATE * F.col("n_words"))).alias("kept"),
     )
@@ -173,13 +207,42 @@ def quality_verdicts(
 def keep_good_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source"
 ) -> DataFrame:
-    """The rows of ``docs`` that pass, with all of their columns and repeats."""
+    """The rows of ``docs`` that pass, without the boilerplate in their texts.
+
+    All columns and repeated rows stay. A text without boilerplate stays as it
+    is; from others the lines that their host repeats are taken out.
+    """
+    prepare_workers(docs.sparkSession)
+    keys = [free_name(docs, name) for name in ("row_id", "row_text", "row_host")]
+    lines = free_name(docs, "removed_lines")
+    own_keys = [*row_keys(docs, id_column, text_column), _host(host_column)]
     verdicts = quality_verdicts(docs, id_column, text_column, host_column)
-    a, b = free_name(docs, "row_id"), free_name(docs, "row_text")
-    id_key, text_key = row_keys(docs, id_column, text_column)
-    rejected = (
-        verdicts.where("not kept")
-        .select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias(a), F.col("text_hash").alias(b))
-        .distinct()
+    # Most documents pass unchanged, so only the others are joined.
+    changed = (
+        verdicts.where("not kept or boilerplate_lines is not null")
+        .select(
+            F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias(keys[0]),
+            F.col("text_hash").alias(keys[1]),
+            F.col("host").alias(keys[2]),
+            F.when(F.col("kept"), F.col("boilerplate_lines")).otherwise(F.array().cast("array<bigint>")).alias(lines),
+        )
+        .dropDuplicates(keys)
+    )
+    # An empty list marks a rejected document.
+    kept = (
+        docs.select("*", *(key.alias(name) for name, key in zip(keys, own_keys)))
+        .join(changed, keys, "left")
+        .where(F.col(lines).isNull() | (F.size(lines) > 0))
+        .select(*docs.columns, lines)
     )
-    return docs.withColumn(a, id_key).withColumn(b, text_key).join(rejected, [a, b], "left_anti").select(*docs.columns)
+    position = docs.columns.index(text_column)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, removed = batch.columns
+            texts = zip(columns[position].to_pylist(), removed.to_pylist())
+            cleaned = [without_lines(text, set(own)) if own else text for text, own in texts]
+            columns[position] = pa.array(cleaned, columns[position].type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+
+    return kept.mapInArrow(clean, docs.schema)

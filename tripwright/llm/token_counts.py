@@ -26,7 +26,7 @@ from .common import prepare_workers, map_texts
 
 FREQUENT_WORDS = 16_384
 SUMMARY_WORDS = 4_096
-LONGEST_FREQUENT_WORD = 64
+LONGEST_REMEMBERED_WORD = 64
 REMEMBERED_WORDS = 400_000
 
 _SPACED_WORD = re.compile(r" *[^ ]+| +")
@@ -63,7 +63,7 @@ def frequent_words(docs: DataFrame, text_column: str) -> list[str]:
         top = [
             (word, n)
             for word, n in counts.most_common(SUMMARY_WORDS)
-            if 0 < len(word) <= LONGEST_FREQUENT_WORD
+            if 0 < len(word) <= LONGEST_REMEMBERED_WORD
         ]
         yield pa.RecordBatch.from_pydict(
             {"word": pa.array([w for w, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())}
@@ -91,7 +91,9 @@ class WordLengths(dict):
         self._processor = processor
 
     def __missing__(self, word: str) -> int:
-        length = self[word] = len(self._processor.encode(word))
+        length = len(self._processor.encode(word))
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = length
         return length
 
     def count(self, text: str) -> int:

@@ -34,6 +34,7 @@ SAMPLE_CHARACTERS = 8_000
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED_WORD = 64
 
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 
@@ -96,7 +97,9 @@ class _Words(dict):
         letters = word[:-1]
         if mark and letters.isalpha():
             return self[letters] + mark
-        ids = self[word] = self._encode(f" {word}")
+        ids = self._encode(f" {word}")
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = ids
         return ids
 
 
