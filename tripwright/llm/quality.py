@@ -6,16 +6,18 @@ hashed, and for each host the different documents that hold a line are
 counted. Lines in too many of a host's documents are taken out, and a document
 that loses most of its words this way is rejected.
 
-Copies of one article would make all of its lines look like boilerplate.
-Documents are therefore told apart by one of their lines, drawn by hash with
-odds in proportion to its words. Copies and near copies mostly draw the same
-one, so that a group of copies counts about once, while a short notice is
-rarely drawn. Where a line's own holders are counted, it never stands for them.
+Copies of one article would make all of its lines look like boilerplate, also
+where each copy has other words edited. So each line is sketched by some of its
+three-word passages, and passages that many of a host's texts hold are common.
+A document whose lines all resemble common text has nothing of its own: it is
+known by the first of its common passages, which its near copies share. Any
+other document is known by its longest line that is its own. A line's holders
+are counted by what they are known by, so a group of near copies counts about
+once, and pages that share only a notice count one by one.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -35,6 +37,14 @@ MOST_REPEATED_PERCENT = 30
 # documents, and in more than so many of them.
 LINE_SHARE = 0.02
 LINE_DOCUMENTS = 10
+# A line is sketched by so many of its passages of so many words, and resembles
+# common text when this share of them is common.
+SKETCH_WORDS = 3
+SKETCH_SIZE = 8
+COMMON_SHARE = 0.25
+# A document has text of its own when over this share of its words is in lines
+# that do not resemble common text.
+OWN_SHARE = 0.1
 # A document is depleted when boilerplate holds over this share of its words.
 MOST_BOILERPLATE = 0.7
 
@@ -86,26 +96,53 @@ def without_lines(text: str, removed: set[int]) -> str:
     return "\n".join([x for x in lines if line_hash(x.encode("utf-8", "surrogatepass").lower().split()) not in removed])
 
 
-def drawn_lines(line_words: dict[int, int]) -> list[int]:
-    """The two lines, by hash, that are drawn first with odds in proportion to their words."""
+def drawn_line(line_words: dict[int, int]) -> int:
+    """The line, by hash, that is drawn with odds in proportion to its words; 0 without lines."""
 
     def turn(line: int) -> tuple[float, int]:
         return -math.log((line + 2**63 + 1) / (2**64 + 1)) / line_words[line], line
 
-    return heapq.nsmallest(2, line_words, key=turn)
-
-
-def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int], list[int]]:
-    """Words, their characters, symbols, repeated lines and words; line hashes and words; drawn lines."""
+    return min(line_words, key=turn, default=0)
+
+
+def line_sketches(lines: dict[int, list[bytes]]) -> list[list[int]]:
+    """For each line, by hash, the smallest hashes of its passages; of a shorter line its own hash."""
+    sketches = [[line] for line in lines]
+    sizes = [len(words) for words in lines.values()]
+    if max(sizes, default=0) < SKETCH_WORDS:
+        return sketches
+    digest = xxhash.xxh64_intdigest
+    words = np.fromiter((digest(w) for own in lines.values() for w in own), np.uint64, sum(sizes))
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    count = len(words) - SKETCH_WORDS + 1
+    sums = np.zeros(count, np.uint64)
+    for i, factor in enumerate(_RANDOM[:SKETCH_WORDS]):
+        sums += words[i : i + count] * factor
+    sums ^= sums >> np.uint64(32)
+    sums *= np.uint64(0x9E3779B97F4A7C15)
+    within = owners[:count] == owners[SKETCH_WORDS - 1 :]
+    sums, owners = sums[within], owners[:count][within]
+    order = np.lexsort((sums, owners))
+    sums, owners = sums[order].view(np.int64).tolist(), owners[order]
+    starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+    for owner, start, end in zip(owners[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(sums)]):
+        sketches[owner] = list(dict.fromkeys(sums[start:end]))[:SKETCH_SIZE]
+    return sketches
+
+
+def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int], list[list[int]], int]:
+    """Words, their characters, symbols, repeated lines and words; line hashes, words and sketches; drawn line."""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip(_SPACES)]
     characters = len(text) - (len(raw) - len(raw.translate(None, _SPACES)))
     counts: dict[int, int] = {}
+    different: dict[int, list[bytes]] = {}
     for line in lines:
         own = line.lower().split()
         key = line_hash(own)
         counts[key] = counts.get(key, 0) + len(own)
+        different[key] = own
     return (
         len(words),
         characters,
@@ -114,7 +151,8 @@ def text_counts(text: str) -> tuple[int, int, int, int, int, list[int], list[int
         repeated_words(words),
         list(counts),
         list(counts.values()),
-        drawn_lines(counts),
+        line_sketches(different),
+        drawn_line(counts),
     )
 
 
@@ -126,23 +164,39 @@ def fails_basic_rules(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words)
 
 
+def _often_held(counted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rows of ``counted`` whose ``holders`` are over both limits of their host."""
+    many = counted.where(F.col("holders") > LINE_DOCUMENTS)
+    return many.join(documents, "host").where(F.col("holders") > LINE_SHARE * F.col("documents")).drop("documents", "holders")
+
+
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
     """Lines (``host``, ``line``) that over the allowed share of a host's documents hold.
 
-    ``lines`` has ``host`` and the arrays ``line_hashes`` and ``drawn`` (what
-    tells documents apart).
+    ``lines`` has ``host``, ``n_words``, ``drawn`` and for each line of a text
+    an entry in the arrays ``line_hashes``, ``line_words`` and ``line_sketches``.
     """
-    first, second = F.get("drawn", F.lit(0)), F.get("drawn", F.lit(1))
-    documents = lines.groupBy("host").agg(F.countDistinct(first).alias("documents"))
-    counted = (
-        lines.select("host", first.alias("first"), second.alias("second"), F.explode("line_hashes").alias("line"))
-        .select("host", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("holder"))
-        .distinct()
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") > LINE_DOCUMENTS)
+    documents = staged(lines.groupBy("host").agg(F.countDistinct("drawn").alias("documents")), "host-documents")
+    passages = lines.select("host", F.explode(F.array_distinct(F.flatten("line_sketches"))).alias("passage"))
+    common = _often_held(passages.groupBy("host", "passage").agg(F.count("*").alias("holders")), documents)
+    # A host has few common passages, as each is in a good share of its texts.
+    by_host = staged(common.groupBy("host").agg(F.collect_list("passage").alias("common")), "common-passages")
+
+    def resembles(line: Column) -> Column:
+        return F.size(F.array_intersect(line["line_sketches"], F.col("found"))) >= COMMON_SHARE * F.size(line["line_sketches"])
+
+    each = F.arrays_zip("line_hashes", "line_words", "line_sketches")
+    own_words = F.aggregate("own", F.lit(0).cast("long"), lambda total, line: total + line["line_words"])
+    longest = F.array_max(F.transform("own", lambda line: F.struct(line["line_words"], line["line_hashes"])))
+    known_by = F.when(own_words > OWN_SHARE * F.col("n_words"), longest["line_hashes"]).otherwise(F.array_min("found"))
+    shared = (
+        lines.join(by_host, "host")
+        .select("host", "n_words", each.alias("each"), F.array_intersect(F.flatten("line_sketches"), "common").alias("found"))
+        .where(F.size("found") > 0)
+        .select("host", "n_words", "each", "found", F.filter("each", lambda line: ~resembles(line)).alias("own"))
+        .select("host", known_by.alias("holder"), F.explode(F.array_except("each.line_hashes", "own.line_hashes")).alias("line"))
     )
-    return counted.join(documents, "host").where(F.col("holders") > LINE_SHARE * F.col("documents")).select("host", "line")
+    return _often_held(shared.distinct().groupBy("host", "line").agg(F.count("*").alias("holders")), documents)
 
 
 def _host(host_column: str) -> Column:
@@ -173,7 +227,8 @@ def quality_verdicts(
 
     added = StructType(
         [StructField(c, LongType()) for c in COUNTS]
-        + [StructField(c, ArrayType(LongType())) for c in ("line_hashes", "line_words", "drawn")]
+        + [StructField(c, ArrayType(LongType())) for c in ("line_hashes", "line_words")]
+        + [StructField("line_sketches", ArrayType(ArrayType(LongType()))), StructField("drawn", LongType())]
     )
     counted = staged(
         map_texts(narrow, "text", make, added)
