@@ -8,8 +8,9 @@ notices look and read alike on page after page, articles do not. Branches of
 low importance against the best of the host are taken out of each page.
 
 Markup also says what a branch is for. Branches that are furniture by their
-tag or class are never important, and what a page declares as its article
-always is.
+tag or class are never important. What a page declares as its article counts
+for more, but a notice in it that the host repeats still goes, and a main text
+outside of it stays.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from .common import prepare_workers, free_name, staged
 CONTENT_WEIGHT = 0.9
 LOW_IMPORTANCE = 0.3
 LEAST_PAGES = 5
+# How much more important a branch is for lying in an article.
+ARTICLE_FACTOR = 2.0
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>",
@@ -130,7 +133,7 @@ def page_blocks(page: str) -> list[tuple[str, str, bool]]:
         hidden += furniture
         articles += tag in ARTICLE
     finish()
-    return [b for b in blocks if b[2]] if any(b[2] for b in blocks) else blocks
+    return blocks
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,17 +151,19 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed, trees = [], []
         for page in batch.column(batch.num_columns - 1).to_pylist():
             blocks = page_blocks(page or "")
-            filled: dict[str, list[str]] = {}
+            filled: dict[tuple[str, bool], list[str]] = {}
             for path, text, article in blocks:
-                if not article:
-                    filled.setdefault(path, []).append(text)
+                filled.setdefault((path, article), []).append(text)
             shape = number("|".join(path for path, _, _ in blocks))
             trees.append(
-                [{"node": number(path), "style": shape, "content": number("\n".join(own))} for path, own in filled.items()]
+                [
+                    {"node": number(path), "style": shape, "content": number("\n".join(own)), "article": article}
+                    for (path, article), own in filled.items()
+                ]
             )
-            rows = "\n".join(f"{0 if article else number(path)} {text}" for path, text, article in blocks)
+            rows = "\n".join(f"{number(path)} {text}" for path, text, _ in blocks)
             packed.append(pack(rows.encode("utf-8", "surrogatepass")))
-        node = pa.struct([("node", pa.int64()), ("style", pa.int64()), ("content", pa.int64())])
+        node = pa.struct([("node", pa.int64()), ("style", pa.int64()), ("content", pa.int64()), ("article", pa.bool_())])
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], pa.array(packed, pa.binary()), pa.array(trees, pa.list_(node))],
             names=[*batch.schema.names[:-1], "blocks", "nodes"],
@@ -170,15 +175,16 @@ def low_importance(pages: DataFrame) -> DataFrame:
     nodes = pages.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
 
     def entropy(column: str) -> DataFrame:
-        counts = nodes.groupBy("host", "node", column).agg(F.count("*").alias("c"))
-        sums = counts.groupBy("host", "node").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("s"))
+        counts = nodes.groupBy("host", "node", "article", column).agg(F.count("*").alias("c"))
+        sums = counts.groupBy("host", "node", "article").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("s"))
         # Between 0 (all pages alike) and 1 (no two alike).
-        return sums.select("host", "node", "n", F.when(F.col("n") < 2, 1.0).otherwise(1 - F.try_divide("s", F.col("n") * F.log("n"))).alias(column))
+        return sums.select("host", "node", "article", "n", F.when(F.col("n") < 2, 1.0).otherwise(1 - F.try_divide("s", F.col("n") * F.log("n"))).alias(column))
 
     importance = (
         entropy("content")
-        .join(entropy("style").drop("n"), ["host", "node"])
+        .join(entropy("style").drop("n"), ["host", "node", "article"])
         .withColumn("importance", CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.col("style"))
+        .withColumn("importance", F.when(F.col("article"), ARTICLE_FACTOR).otherwise(1.0) * F.col("importance"))
     )
     best = importance.groupBy("host").agg(F.max("importance").alias("best"))
     low = (F.col("n") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE * F.col("best"))
@@ -197,7 +203,7 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
     kept = [c for c in pages.columns if c != html_column]
     plain = pages.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), host.alias("host"), F.col(html_column).alias("html"))
-    node = StructType([StructField(name, LongType()) for name in ("node", "style", "content")])
+    node = StructType([StructField(name, LongType()) for name in ("node", "style", "content")]).add("article", "boolean")
     schema = plain.drop("html").schema.add("blocks", BinaryType()).add("nodes", ArrayType(node))
     parsed = staged(plain.mapInArrow(_parse, schema), "pages")
     # A written table has a known size: a small one is sent to all tasks, and
