@@ -2,8 +2,10 @@
 
 Every line and paragraph that speaks of a licence is compared with templates
 of licence notices: both are weighted by TF-IDF over the templates, and their
-cosine picks the licence. A file without a notice of its own takes the licence
-of the nearest directory above it that has a licence file.
+cosine picks the licence. An SPDX line names its licence itself. A file without
+a notice of its own takes the licence of the nearest directory above it that
+has a licence file. A notice of an unfamiliar licence leaves the file unknown,
+and an unfamiliar licence file the files below it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from .common import map_texts, staged
 
@@ -49,6 +51,42 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
+    "LGPL-3.0": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        "GNU Lesser General Public License",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
+    ],
+    "LGPL-2.1": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "BSD 2-Clause Simplified License"],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "Zlib": ["Licensed under the zlib License.", "zlib License"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0.", "Boost Software License Version 1.0, 17 August 2003"],
+    "EPL-2.0": [
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "Eclipse Public License v 2.0",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Mozilla Public License Version 2.0",
@@ -56,10 +94,41 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "Creative Commons CC0 1.0 Universal",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+        "work under the CC0 1.0 Universal Public Domain Dedication",
+    ],
 }
 
 # A passage without any of these words is not a licence notice.
-_NOTICE = re.compile(r"licen[cs]e|redistribut|permission is hereby|creative commons|spdx", re.I)
+_NOTICE = re.compile(
+    r"licen[cs]e|redistribut|permission is hereby|permission to use|creative commons|public domain|\bcc0\b|spdx", re.I
+)
+# What puts a text under some licence, unless it points to a licence file.
+_STATES = re.compile(
+    r"(?:licen[cs]ed|released|distributed|available|provided|governed|redistribute[^.]{0,40})\s+(?:under|by)\s[^.]{0,80}licen[cs]e"
+    r"|licen[cs]ed under|permission (?:is hereby granted|to use, copy)|redistribution and use|waived all copyright",
+    re.I,
+)
+_ELSEWHERE = re.compile(r"\b(?:LICEN[CS]E|COPYING)(?:\.\w+)?\s+file\b|\b(?:[Ss]ee|in|file)\s+(?:the\s+)?(?:LICEN[CS]E|COPYING)\b")
+# Both BSD licences begin alike; only the longer one goes on to forbid endorsements.
+_BSD_CONDITIONS = re.compile(r"redistributions\s+in\s+binary\s+form\s+must\s+reproduce", re.I)
+_NO_ENDORSEMENT = re.compile(r"endorse\s+or\s+promote|3-clause", re.I)
+_SPDX = re.compile(
+    r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)"
+)
 _TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 
@@ -92,13 +161,21 @@ class Templates:
                 scores[i] += weight * other
         return min(((-s, self._names[i]) for i, s in scores.items()), default=(0.0, ""))
 
-    def scan(self, text: str) -> tuple[str | None, float | None]:
-        """The licence that a whole text states, and the cosine of its notice."""
+    def scan(self, text: str) -> tuple[str | None, float | None, bool, bool]:
+        """Licence that a whole text states, cosine of its notice; has it an unfamiliar notice, and any words?"""
+        words = bool(text.strip())
         if not _NOTICE.search(text):
-            return None, None
+            return None, None, False, words
+        named = _SPDX.search(text)
+        if named:
+            return re.sub(r"(?<=\d)(?:-only|-or-later|\+)(?![\w.-])", "", named[1]), 1.0, False, words
         passages = {p for p in (*text.split("\n"), *re.split(r"\n\s*\n", text)) if _NOTICE.search(p)}
         score, name = min(map(self.best, passages), default=(0.0, ""))
-        return (name, min(1.0, -score)) if -score >= LEAST_SIMILARITY else (None, None)
+        if name == "BSD-3-Clause" and _BSD_CONDITIONS.search(text) and not _NO_ENDORSEMENT.search(text):
+            name = "BSD-2-Clause"
+        if -score >= LEAST_SIMILARITY:
+            return name, min(1.0, -score), False, words
+        return None, None, any(_STATES.search(p) and not _ELSEWHERE.search(p) for p in passages), words
 
 
 def scan_licenses(
@@ -117,16 +194,24 @@ def scan_licenses(
         known = Templates(templates)
         return lambda texts: list(zip(*map(known.scan, texts)))
 
-    added = StructType([StructField("license", StringType()), StructField("similarity", DoubleType())])
+    added = StructType(
+        [
+            StructField("license", StringType()),
+            StructField("similarity", DoubleType()),
+            StructField("unfamiliar", BooleanType()),
+            StructField("has_words", BooleanType()),
+        ]
+    )
     scanned = staged(map_texts(files, text_column, make, added).drop(text_column), "licenses")
     path = F.col(path_column)
     folder = F.regexp_replace(path, r"/?[^/]*$", "")
     stated = (
-        scanned.where(F.col("license").isNotNull() & F.regexp_replace(path, r"^.*/", "").rlike(LICENSE_FILE))
+        scanned.where(F.col("has_words") & F.regexp_replace(path, r"^.*/", "").rlike(LICENSE_FILE))
         .groupBy(folder.alias("above"))
-        .agg(F.min(F.struct((-F.col("similarity")).alias("order"), path.alias("path"), "license")).alias("stated"))
+        .agg(F.min(F.struct((-F.coalesce("similarity", F.lit(0.0))).alias("order"), path.alias("path"), "license")).alias("stated"))
     )
-    open_folders = scanned.where(F.col("license").isNull() & path.isNotNull()).select(folder.alias("folder")).distinct()
+    bare = F.col("license").isNull() & ~F.col("unfamiliar")
+    open_folders = scanned.where(bare & path.isNotNull()).select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")
     depths = F.sequence(F.lit(0), F.size(parts))
     nearest = (
@@ -137,12 +222,12 @@ def scan_licenses(
         .agg(F.max_by("stated", "depth").alias("inherited"))
     )
     own = F.col("license").isNotNull()
-    joined = scanned.withColumn("folder_", F.when(~own, folder)).join(
+    joined = scanned.withColumn("folder_", F.when(bare, folder)).join(
         nearest.withColumnRenamed("folder", "folder_"), "folder_", "left"
     )
     return joined.select(
         *(c for c in files.columns if c != text_column),
         F.coalesce("license", "inherited.license").alias("license"),
-        F.coalesce("similarity", -F.col("inherited.order")).alias("similarity"),
-        F.when(own, path).otherwise(F.col("inherited.path")).alias("license_path"),
+        F.coalesce("similarity", F.when(F.col("inherited.license").isNotNull(), -F.col("inherited.order"))).alias("similarity"),
+        F.when(own, path).when(F.col("inherited.license").isNotNull(), F.col("inherited.path")).alias("license_path"),
     )
