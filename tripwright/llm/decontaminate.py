@@ -43,7 +43,7 @@ def words_of(text: str | None) -> list[bytes]:
 class Benchmark:
     """The windows of a block of benchmark items, ready to be looked up."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.vocabulary: dict[bytes, int] = {}
         self.ids = [item for item, _ in items]
         self._window = window
@@ -111,7 +111,8 @@ class Benchmark:
             owner = self._owners[window]
             pairs = np.unique(document * len(self.ids) + owner)
             for pair in pairs.tolist():
-                items[pair // len(self.ids)].add(self.ids[pair % len(self.ids)])
+                if self.ids[pair % len(self.ids)] is not None:
+                    items[pair // len(self.ids)].add(self.ids[pair % len(self.ids)])
             # Matches at successive places of text and item are one longer match.
             shift = place - self._places[window]
             order = np.lexsort((place, shift, owner))
@@ -129,11 +130,11 @@ class Benchmark:
         return spans, [sorted(x) for x in items], longest.tolist()
 
 
-def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[str, str]]]:
-    """The items in blocks of bounded size; items without an id or text are left out."""
-    block: list[tuple[str, str]] = []
+def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[str | None, str]]]:
+    """The items in blocks of bounded size; items without a text are left out."""
+    block: list[tuple[str | None, str]] = []
     size = 0
-    rows = benchmark.select(F.col(id_column).cast("string"), text_column).dropna()
+    rows = benchmark.select(F.col(id_column).cast("string"), text_column).dropna(subset=[text_column])
     for item, text in rows.toLocalIterator():
         if block and size + len(text) > BLOCK_BYTES:
             yield block
@@ -158,7 +159,8 @@ def find_benchmark_text(
     word and end of each stretch that verbatim matches cover, flattened);
     ``item_ids`` (the items matched, as sorted strings); and ``longest_match``
     in words. A match is ``window`` successive words of an item, or all words
-    of a shorter one. A null text has no words; an empty benchmark matches
+    of a shorter one. Items without an id count as hits but are not in
+    ``item_ids``. A null text has no words; an empty benchmark matches
     nothing.
     """
     spark = docs.sparkSession
