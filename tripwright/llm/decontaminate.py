@@ -7,8 +7,9 @@ that cannot match. Every suffix of every benchmark item is then looked up by
 binary search, which gives all verbatim matches with their places. Nothing is
 shuffled.
 
-The benchmark is read in blocks of bounded size, one pass for each block, so
-what is broadcast stays bounded however large the benchmark is.
+The benchmark is read in blocks of bounded size, one pass for each block. Before
+the next pass the result is written and the block released, so what is broadcast
+stays bounded however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from .common import prepare_workers, free_name
+from .common import free_name, prepare_workers, staged
 
 WINDOW = 13
 BLOCK_BYTES = 8 << 20
@@ -170,8 +171,11 @@ def find_benchmark_text(
     arrow = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int64()]
     schema = StructType([*docs.schema.fields, *(StructField(n, k) for n, k in zip(names, kinds))])
     columns, position = len(docs.columns), docs.columns.index(text_column)
-    found = docs
+    found, shared = docs, None
     for block in benchmark_blocks(benchmark, item_column, item_text_column):
+        if shared is not None:
+            found = staged(found, "benchmark-matches")
+            shared.destroy()
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
