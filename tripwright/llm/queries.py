@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import byte_bpe, decontaminate, html_text, languages, pseudonyms, quality, simhash, token_counts, token_files
+from . import byte_bpe, decontaminate, html_text, languages, pseudonyms, quality, simhash, token_counts, token_files, whitening
 from .common import new_folder
 
 CONTEXT_TOKENS = 4096
 SHINGLE_WORDS = 4
 DIFFERING_BITS = 4
+VECTOR_NUMBERS = whitening.FixedPoint(steps=64, zero=1_000_000)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +104,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with personal data and secrets replaced by pseudonyms."""
     return pseudonyms.pseudonymize(_table(spark, tables_dir, "documents").select("doc_id", "text"), pseudonym_key())
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's whitened components, with what they explain and how well they are whitened."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, numbers=VECTOR_NUMBERS)
+    if model is None:
+        model = whitening.Whitening(VECTOR_NUMBERS, 0, *[np.empty(0)] * 4)
+    error = whitening.identity_error(vectors, model)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, model.explained.tolist())).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
