@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import byte_bpe, decontaminate, html_text, languages, pseudonyms, quality, simhash, token_counts, token_files, whitening
+from . import byte_bpe, decontaminate, html_text, languages, pseudonyms, quality, secrets, simhash, token_counts, token_files, whitening
 from .common import new_folder
 
 CONTEXT_TOKENS = 4096
@@ -124,3 +124,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(F.array(*map(F.lit, model.explained.tolist())).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
