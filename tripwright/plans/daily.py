@@ -23,6 +23,7 @@ from tripwright.sources.sinks import (
     overwrite_date_partitions,
     read_date_partitions,
 )
+from tripwright.sources.stores import ItemStore, load_items
 from tripwright.sources.trips import read_trips, scan_month_file, select_run_dates
 
 DEFAULT_RUN_DATE = "2024-01-28"
@@ -225,6 +226,21 @@ def zone_activity_items_backfill(
     return zone_item_table(spark, tables_dir, start, end)
 
 
+def load_item_stores(
+    spark: SparkSession, tables_dir: str, vendor_store: ItemStore, zone_store: ItemStore, start=FULL_SPAN[0], end=FULL_SPAN[1]
+) -> None:
+    """Load the vendor and zone items of every run date in a range into two external stores.
+
+    Items of the range that are no longer due leave the stores; those of other
+    dates stay. A load can be repeated, also after it failed half-way.
+    """
+    s, e = _range(start, end)
+    picked = select_run_dates(_trips(spark, tables_dir), s, e)
+    dates = date_range(s, e)
+    load_items(items.vendor_items(reports.vendor_revenue(picked)), vendor_store, "vendorid", dates)
+    load_items(items.zone_items(reports.zone_activity(picked)), zone_store, "location", dates)
+
+
 # --- published daily extract file -----------------------------------------
 
 PUBLISHED_COLUMNS = ["file_name", "row_index", *EXTRACT_KEYS, "counts"]

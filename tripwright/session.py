@@ -9,6 +9,10 @@ system (HDFS, S3, ...), not a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +69,24 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once for each application.
+
+    Only jobs that run Python in their tasks need it; executors then need not
+    have the library installed.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).resolve().parent
+    archive = os.path.join(tempfile.mkdtemp(), f"{package.name}.zip")  # Spark copies it to the executors
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in sorted(package.rglob("*.py")):
+            out.write(module, module.relative_to(package.parent))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
