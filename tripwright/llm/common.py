@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ..session import shared_dir
+from ..session import shared_dir, ship_library
 
 # A batch sent to Python holds few bytes even where single texts are long, so
 # a worker's memory does not depend on how long texts are on average.
@@ -24,27 +20,15 @@ ARROW_SETTINGS = {
 }
 
 
-_shipped: set[str] = set()
-
-
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches that Python workers receive, and give them this library.
 
-    The library is sent once for each application, so executors need not have
-    it installed. Workers import it, and keep what they have learned (such as
-    the tokens of frequent words) from one task to the next.
+    Workers import it, and keep what they have learned (such as the tokens of
+    frequent words) from one task to the next.
     """
     for key, value in ARROW_SETTINGS.items():
         spark.conf.set(key, value)
-    context = spark.sparkContext
-    if context.applicationId not in _shipped:
-        package = Path(__file__).resolve().parents[1]
-        archive = os.path.join(tempfile.mkdtemp(), f"{package.name}.zip")  # Spark copies it to the executors
-        with zipfile.ZipFile(archive, "w") as out:
-            for module in sorted(package.rglob("*.py")):
-                out.write(module, module.relative_to(package.parent))
-        context.addPyFile(archive)
-        _shipped.add(context.applicationId)
+    ship_library(spark)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
