@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators import reports
 from tripwright.plans import corrections, daily
+from tripwright.schemas import EXTRACT_KEYS
 from tripwright.session import job_dir
 from tripwright.sqltext import reference_sql
 from tripwright.sources.trips import select_run_dates
@@ -171,9 +172,22 @@ def test_scheduled_run_writes_the_day_before(spark, sf001):
     assert rows["ml_extract"][1] > 0
 
 
-def test_published_files_are_in_index_order(spark, sf001):
-    n = daily.publish_daily_extract(spark, sf001, "2024-01-28").count()
-    folder = Path(job_dir(spark, sf001, "published_extracts"), "2024_01_28_df.csv")
-    lines = [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
-    index = [int(line.split(",")[0]) for line in lines if line[0].isdigit()]
-    assert n > 8 and index == list(range(n))
+def test_a_published_extract_is_one_file_in_index_order(spark, sf001):
+    path = Path(job_dir(spark, sf001, "published_extracts"), "2024_01_28_df.csv")
+    for _ in range(2):
+        n = daily.publish_daily_extract(spark, sf001, "2024-01-28").count()
+        header, *lines = path.read_text().splitlines()
+        assert header == ",".join(["", *EXTRACT_KEYS, "counts"])
+        assert n > 8 and [int(line.split(",")[0]) for line in lines] == list(range(n))
+    assert [p.name for p in path.parent.iterdir() if p.name.startswith("_parts")] == []
+    stored = spark.read.option("header", True).csv(str(path)).drop("_c0")
+    extract = daily.daily_ml_extract(spark, sf001, "2024-01-28").select(*stored.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(tuple(map(str, r)) for r in extract.collect())
+
+
+def test_an_empty_day_replaces_its_old_file(spark, scratch):
+    trips = select_run_dates(spark.createDataFrame([_trip(1, "2024-01-05 10:00:00")], TRIP_DDL), "2024-01-05")
+    day, path = dt.date(2024, 1, 5), Path(scratch, "2024_01_05_df.csv")
+    for rows, lines in ((trips, 2), (trips.limit(0), 1)):
+        daily.write_published_extract(daily.published_extract(reports.ml_extract(rows)), scratch, [day])
+        assert len(path.read_text().splitlines()) == lines

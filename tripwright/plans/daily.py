@@ -9,6 +9,7 @@ requested dates. One date is simply a range of length one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tripwright.sources.sinks import (
     date_range,
     overwrite_date_partitions,
     read_date_partitions,
+    write_csv_files,
 )
 from tripwright.sources.stores import ItemStore, load_items
 from tripwright.sources.trips import read_trips, scan_month_file, select_run_dates
@@ -254,23 +256,15 @@ def published_extract(extract: DataFrame) -> DataFrame:
 
 
 def write_published_extract(published: DataFrame, root: str, dates: list[dt.date]) -> None:
-    """Write each run date's extract as ``root/YYYY_MM_DD_df.csv``.
+    """Write each run date's extract as one file, ``root/YYYY_MM_DD_df.csv``.
 
-    The file keeps the published layout: a header row and an unnamed
-    leading index column. Numbering left the rows laid out in index order,
-    which the part files keep. A date without rows has its old file replaced
-    by an empty one.
+    It has a header row and an unnamed leading index column. Numbering left the
+    rows laid out in index order, which the file keeps. A date without rows
+    gets a file with the header alone in place of its old one.
     """
-    for d in dates:
-        day_rows = published.where(F.col("run_date") == F.lit(d))
-        layout = day_rows.select(
-            F.col("row_index").alias(""),
-            *[F.col(c) for c in EXTRACT_KEYS],
-            "counts",
-        )
-        layout.write.mode("overwrite").option("header", True).option(
-            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"
-        ).csv(f"{root}/{daily_file_name(d)}")
+    layout = published.select("run_date", "row_index", *EXTRACT_KEYS, "counts")
+    tables = {f"{root}/{daily_file_name(d)}": layout.where(F.col("run_date") == F.lit(d)).drop("run_date") for d in dates}
+    write_csv_files(tables, ["", *EXTRACT_KEYS, "counts"], f"{root}/_parts-{uuid.uuid4().hex}")
 
 
 def publish_daily_extract(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -9,12 +9,16 @@ old partition overwritten with an empty one, so stale rows never survive.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripwright.session import ship_library
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there; an unreachable store is an error."""
@@ -125,3 +129,59 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     columns = [F.when(~F.isnan(c), F.col(c)).alias(c) if kind in ("double", "float") else F.col(c) for c, kind in df.dtypes]
     df.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return df.sparkSession.read.options(**CSV_OPTIONS, enforceSchema="false").schema(df.schema).csv(path)
+
+
+COPIED_AT_ONCE = 8 << 20
+
+
+def file_system(path: str):
+    """The Arrow file system of a path or address, and the path in it. Works in tasks, too."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(path if "://" in path else "file://" + re.sub("^file:", "", path))
+
+
+def join_parts(folder: str, header: str, target: str) -> None:
+    """Put the part files of ``folder`` behind ``header`` in one file, then move it to ``target``.
+
+    The parts are copied in small pieces in the order of their names. Readers
+    see the old file or the whole new one, also if this is done twice.
+    """
+    from pyarrow.fs import FileSelector
+
+    files, base = file_system(folder)
+    _, place = file_system(target)
+    draft = f"{base}/joined-{uuid.uuid4().hex}"
+    parts = sorted(f.path for f in files.get_file_info(FileSelector(base)) if f.base_name.startswith("part-"))
+    with files.open_output_stream(draft) as out:
+        out.write(header.encode())
+        for part in parts:
+            with files.open_input_stream(part) as source:
+                while piece := source.read(COPIED_AT_ONCE):
+                    out.write(piece)
+    files.move(draft, place)
+
+
+def write_csv_files(tables: dict[str, DataFrame], columns: list[str], work: str) -> None:
+    """Write each table as one CSV file with a header, at the path that is its key.
+
+    The rows keep the order that they have in their partitions. All tasks write
+    the rows as text; then one task for each file only copies bytes. ``work`` is
+    a new folder for the parts, on the same storage, and is removed in the end.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    header = ",".join(columns) + "\n"
+    for number, rows in enumerate(tables.values()):
+        rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{work}/{number}")
+    ship_library(spark)
+    targets = spark.createDataFrame([(f"{work}/{n}", path) for n, path in enumerate(tables)], "parts string, target string")
+
+    def join(rows) -> None:
+        for row in rows:
+            join_parts(row["parts"], header, row["target"])
+
+    targets.repartition(len(tables)).foreachPartition(join)
+    files, base = file_system(work)
+    files.delete_dir(base)
