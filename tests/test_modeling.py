@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 from compare import assert_same_rows, data_dir
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from tripwright.ml import models, registry
 from tripwright.ml.features import feature_rows, value_shares
 from tripwright.ml.requests import replies, samples
 from tripwright.plans import daily, modeling
+from tripwright.schemas import MODEL_FEATURES
 from tripwright.sources.extracts import EXTRACT_ROW_COLUMNS
 from tripwright.sources.sinks import export_csv
 from tripwright.sqltext import reference_sql
@@ -96,6 +101,50 @@ def test_each_registration_adds_a_run_with_its_own_model(spark):
     assert all(models.load_model(r.model_path) and r.status == "Approved" for r in new)
 
 
+def test_versions_stay_apart_when_registered_at_once(spark, scratch):
+    runs = spark.createDataFrame([(7, "g", dt.datetime(2099, 1, 1), "Approved", 1.0, "a")], registry.MODEL_RUNS_SCHEMA)
+    register = partial(registry.register_run, runs, f"{scratch}/runs", group="g", mse=None)
+    with ThreadPoolExecutor(6) as pool:
+        versions = list(pool.map(lambda i: register(model_path=str(i)), range(6)))
+    assert sorted(versions) == list(range(8, 14))
+    stored = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(f"{scratch}/runs").collect()
+    assert {(r.version, r.model_path) for r in stored} == {(v, str(i)) for i, v in enumerate(versions)}
+    assert {r.created_at for r in stored} == {dt.datetime(2099, 1, 1)}
+
+
+def test_a_version_is_above_runs_given_later(spark, scratch):
+    source = data_dir("sf0.001")
+    for table in ("extract_rows", "scoring_requests"):
+        spark.read.parquet(f"{source}/{table}.parquet").limit(400).write.parquet(f"{scratch}/{table}.parquet")
+    for top in (3, 90):
+        given = spark.createDataFrame([(top, "g", None, None, None, None)], registry.MODEL_RUNS_SCHEMA)
+        given.write.mode("overwrite").parquet(f"{scratch}/model_runs.parquet")
+        assert modeling.register_model_run(spark, scratch).agg(F.max("version")).first()[0] == top + 1
+
+
+def test_raw_features_predict_zones_that_training_never_saw(spark, small_tables):
+    rows = spark.read.parquet(f"{small_tables}/extract_rows.parquet")
+    model = models.fit_model(feature_rows(rows), "gbt-raw")
+    path = models.save_model(model, f"{small_tables}/model")
+    odd_samples = [(3, 99, 7, 2, 1.0, 8, 9), (None,) * 7, (-1, 5000, 0, 13, -2.0, 24, 99)]
+    samples = spark.createDataFrame(odd_samples, ", ".join(f"{c} {'double' if c == 'improvement_surcharge' else 'int'}" for c in MODEL_FEATURES))
+    scored = models.load_model(path).transform(samples)
+    # surcharge | day, zones, month and hours; values outside those of the two labelled rows become the next number
+    assert [r.features.toArray().tolist() for r in scored.collect()] == [
+        [1.0, 2, 5, 7, 2, 8, 9],
+        [0.65, 1, 4, 4, 2, 8, 0],
+        [-2.0, 2, 5, 0, 3, 24, 10],
+    ]
+    assert scored.where(F.abs("prediction") < float("inf")).count() == 3
+
+
+def test_training_on_raw_features_scores_every_sample(spark):
+    tables = data_dir("sf0.001")
+    run = modeling.train_on_raw_features(spark, tables).first()
+    assert run.train_mse <= run.train_baseline_mse
+    assert run.n_scored == modeling.parse_samples_json(spark, tables).count()
+
+
 def test_a_group_without_approved_run_is_named(spark):
     runs = spark.read.parquet(f"{data_dir('sf0.001')}/model_runs.parquet")
     with pytest.raises(registry.NoApprovedModel, match="no such group"):

@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.ml.preprocess import feature_pipeline
+from tripwright.ml.preprocess import LARGEST_CATEGORY, feature_pipeline, raw_feature_pipeline
 from tripwright.schemas import LABEL
 
 MODEL_GROUP = "trip-duration-regressor"
@@ -23,7 +23,7 @@ SEED = 40
 
 def regressor(kind: str = "gbt"):
     """The squared-error regressor of a model kind."""
-    if kind == "gbt":
+    if kind in ("gbt", "gbt-raw"):
         # Durations hold a few multi-day trips. Small steps and large leaves keep
         # them from bending the model around single rows.
         return GBTRegressor(
@@ -34,6 +34,7 @@ def regressor(kind: str = "gbt"):
             maxDepth=2,
             stepSize=0.05,
             minWeightFractionPerNode=0.05,
+            maxBins=LARGEST_CATEGORY + 1 if kind == "gbt-raw" else 32,
             seed=SEED,
         )
     if kind == "linear":
@@ -55,11 +56,13 @@ def fit_model(train: DataFrame, kind: str = "gbt") -> PipelineModel:
 
     The preprocessing never sees the label, and the regressor learns the label
     as it is. The training rows are cached for the duration of the fit, which
-    scans them once per statistic and per round.
+    scans them once per statistic and per round. The kind ``gbt-raw`` learns from
+    the inputs' own values, the others from the encoded ones.
     """
+    inputs = raw_feature_pipeline() if kind == "gbt-raw" else feature_pipeline()
     labelled = train.where(F.col(LABEL).isNotNull()).persist()
     try:
-        return Pipeline(stages=[*feature_pipeline().getStages(), regressor(kind)]).fit(labelled)
+        return Pipeline(stages=[*inputs.getStages(), regressor(kind)]).fit(labelled)
     finally:
         labelled.unpersist()
 

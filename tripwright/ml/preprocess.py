@@ -9,6 +9,9 @@ level's slot, with unseen values sent to one extra slot. MLlib's
 value encodes as all zeros, and ``VectorAssembler`` lays out the numeric
 block followed by one block per categorical input.
 
+``raw_feature_pipeline`` is the other choice: the inputs keep their own values,
+and categorical ones are only marked as such for trees.
+
 MLlib's own ``Imputer`` does not interpolate medians and its
 ``StandardScaler`` uses the sample deviation, so neither is used here.
 """
@@ -29,6 +32,10 @@ from tripwright.ml import features as feats
 from tripwright.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
+# Trees keep statistics for every value of a categorical input up to its largest one.
+LARGEST_CATEGORY = 1000
+
+
 class _ImputerParams(Params):
     numericCols = Param(
         Params._dummy(), "numericCols", "numeric inputs", typeConverter=TypeConverters.toListString
@@ -78,11 +85,14 @@ class TripImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultParam
         for r in feats.value_frequencies(dataset, cat).collect():  # one row per category level
             frequencies[r["column"]][r["value"]] = r["frequency"]
         categorical = {
-            c: {"mode": min(n, key=lambda v: (-n[v], v), default=None), "levels": sorted(n)} for c, n in frequencies.items()
+            c: {"mode": min(n, key=lambda v: (-n[v], v), default=None), "levels": sorted(n), "rows": sum(n.values())}
+            for c, n in frequencies.items()
         }
         stats = {"numeric": numeric, "categorical": categorical}
-        model = TripImputerModel(numericCols=num, categoricalCols=cat, stats=json.dumps(stats))
-        return self._copyValues(model)
+        return self._copyValues(self._model(num, cat, json.dumps(stats)))
+
+    def _model(self, num: list[str], cat: list[str], stats: str) -> "TripImputerModel":
+        return TripImputerModel(numericCols=num, categoricalCols=cat, stats=stats)
 
 
 class TripImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -119,6 +129,50 @@ class TripImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultPara
         return dataset.select("*", *out)
 
 
+def raw_name(c: str) -> str:
+    return f"{c}_raw"
+
+
+class RawInputs(TripImputer):
+    """Fits fill values and the range of each categorical input, which keep their own values."""
+
+    def _model(self, num: list[str], cat: list[str], stats: str) -> "RawInputsModel":
+        return RawInputsModel(numericCols=num, categoricalCols=cat, stats=stats)
+
+
+class RawInputsModel(TripImputerModel):
+    """Fills gaps, and marks categorical inputs so that trees split them by sets of values.
+
+    A value that training never saw and that lies outside its range becomes the
+    first number above it, which all such values share. Trees can't split an input
+    by sets if it has more values than there are training rows; it is then split
+    by size.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        st = self.fitted()
+        out = []
+        for c in self.getNumericCols():
+            out.append(F.coalesce(F.col(c).cast("double"), F.lit(st["numeric"][c]["median"]), F.lit(0.0)).alias(raw_name(c)))
+        for c in self.getCategoricalCols():
+            s = st["categorical"][c]
+            top = max((v for v in s["levels"] if 0 <= v < LARGEST_CATEGORY), default=0)
+            value = F.coalesce(F.col(c).cast("int"), F.lit(s["mode"]).cast("int"))
+            known = F.when(value.between(0, top), value).otherwise(top + 1).cast("double")
+            kind = {"type": "nominal", "num_vals": top + 2} if s["rows"] >= top + 2 else {"type": "numeric"}
+            meta = {"ml_attr": {**kind, "name": raw_name(c)}}
+            out.append(known.alias(raw_name(c), metadata=meta))
+        return dataset.select("*", *out)
+
+
+def raw_feature_pipeline(num: list[str] | None = None, cat: list[str] | None = None, output: str = "features") -> Pipeline:
+    """The model's inputs with their own values, ready to fit."""
+    num = num or list(NUMERIC_FEATURES)
+    cat = cat or list(CATEGORICAL_FEATURES)
+    inputs = [raw_name(c) for c in [*num, *cat]]
+    return Pipeline(stages=[RawInputs(numericCols=num, categoricalCols=cat), VectorAssembler(inputCols=inputs, outputCol=output)])
+
+
 def feature_pipeline(num: list[str] | None = None, cat: list[str] | None = None, output: str = "features") -> Pipeline:
     """Imputer, one-hot encoder and assembler, ready to fit."""
     num = num or list(NUMERIC_FEATURES)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.schemas import MODEL_RUNS_SCHEMA
+from tripwright.sources.sinks import create_new_file
 
 APPROVED = "Approved"
 
@@ -52,35 +53,32 @@ def metric_gate(runs: DataFrame, threshold: float, lower_is_better: bool = True)
     return runs.where(m.isNotNull() & passed)
 
 
-def new_run(
+def register_run(
     runs: DataFrame,
+    path: str,
     *,
     group: str,
     mse: float | None,
     model_path: str,
     status: str = APPROVED,
     now: dt.datetime | None = None,
-) -> DataFrame:
-    """The one-row run to append: next version, registration time, metrics.
+) -> int:
+    """Append one run to the runs table at ``path``; its version.
 
-    The version is one more than the largest existing version and the time
-    is never earlier than an existing registration, both from one global
-    aggregate over the table.
+    ``runs`` are all runs known so far. The version is above all of theirs, and
+    no other registration gets it, not even one at the same moment: each claims
+    its version by creating a file that must not exist. The registration time
+    is never earlier than an existing one.
     """
+    spark = runs.sparkSession
     stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    top = runs.agg(F.max("version").alias("v"), F.max("created_at").alias("t"))
-    return top.select(
-        (F.coalesce(F.col("v"), F.lit(0)) + 1).cast("long").alias("version"),
-        F.lit(group).alias("model_group"),
-        F.greatest(F.lit(stamp).cast("timestamp_ntz"), F.coalesce(F.col("t"), F.lit(stamp).cast("timestamp_ntz"))).alias(
-            "created_at"
-        ),
-        F.lit(status).alias("status"),
-        F.lit(mse).cast("double").alias("mse"),
-        F.lit(model_path).alias("model_path"),
+    last = runs.agg(F.max("version").alias("version"), F.max("created_at").alias("created_at")).first()
+    version = (last["version"] or 0) + 1
+    while not create_new_file(spark, f"{path}/_versions/{version}"):
+        version += 1
+    run = spark.createDataFrame(
+        [(version, group, max(stamp, last["created_at"] or stamp), status, mse, model_path)], MODEL_RUNS_SCHEMA
     )
-
-
-def register_run(runs_path: str, run: DataFrame) -> None:
-    """Append one run to the runs table at ``runs_path``."""
-    run.select(*[f.name for f in MODEL_RUNS_SCHEMA.fields]).write.mode("append").parquet(runs_path)
+    # A folder for each run: writers of one folder at once would remove each other's unfinished files.
+    run.drop("version").coalesce(1).write.parquet(f"{path}/version={version}")
+    return version

@@ -170,12 +170,12 @@ def _split_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
 
-def _registry(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the model runs table, which starts as a copy of the given runs."""
-    path = job_dir(spark, tables_dir, "model_runs")
+def _registered(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Runs registered here, and the path of their table. They add to the given ``model_runs``."""
+    path = job_dir(spark, tables_dir, "registered_runs")
     if not path_exists(spark, path):
-        _runs(spark, tables_dir).write.mode("errorifexists").parquet(path)
-    return path
+        return spark.createDataFrame([], registry.MODEL_RUNS_SCHEMA), path
+    return spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(path), path
 
 
 def _fit_and_save(spark: SparkSession, train: DataFrame, test: DataFrame, kind: str, base: str) -> tuple[DataFrame, str]:
@@ -196,20 +196,17 @@ def train_model(spark: SparkSession, tables_dir: str, kind: str = "gbt") -> tupl
     return _fit_and_save(spark, *_split_rows(spark, tables_dir), kind, _new_model_dir(spark, tables_dir, kind))
 
 
-def _register(spark: SparkSession, tables_dir: str, errors: DataFrame, path: str) -> int:
-    """Append a trained model to the registry; its version there."""
-    registry_path = _registry(spark, tables_dir)
-    runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(registry_path)
-    run = registry.new_run(runs, group=models.MODEL_GROUP, mse=errors.first()["mse"], model_path=path)
-    run = spark.createDataFrame(run.collect(), run.schema)
-    registry.register_run(registry_path, run)
-    return run.first()["version"]
+def _register(spark: SparkSession, tables_dir: str, mse: float | None, path: str) -> int:
+    """Add a trained model to the registered runs; its version, above those of all runs."""
+    own, table = _registered(spark, tables_dir)
+    known = _runs(spark, tables_dir).unionByName(own)
+    return registry.register_run(known, table, group=models.MODEL_GROUP, mse=mse, model_path=path)
 
 
 def _train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     """Errors of a newly trained duration model and its version in the registry."""
     result, path = train_model(spark, tables_dir)
-    return result, _register(spark, tables_dir, result, path)
+    return result, _register(spark, tables_dir, result.first()["mse"], path)
 
 
 def train_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +220,20 @@ def linear_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.select(*ERROR_COLUMNS, "train_mse", "train_baseline_mse")
 
 
+def train_on_raw_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A duration model on the seven inputs' own values, saved, reloaded and applied to every request sample.
+
+    It is no run of the registry, so scoring goes on with the encoded model.
+    """
+    base = job_dir(spark, tables_dir, "raw_models", uuid.uuid4().hex)
+    errors, path = _fit_and_save(spark, *_split_rows(spark, tables_dir), "gbt-raw", base)
+    samples = rq.samples(_requests(spark, tables_dir))
+    models.load_model(path).transform(samples).select("request_id", "sample_index", "prediction").write.parquet(f"{base}/predictions")
+    finite = F.count_if(F.abs("prediction") < float("inf")).alias("n_scored")
+    scored = spark.read.parquet(f"{base}/predictions").agg(finite)
+    return errors.select(*ERROR_COLUMNS, "train_mse", "train_baseline_mse").crossJoin(scored)
+
+
 def train_from_trips(spark: SparkSession, tables_dir: str, start=FULL_SPAN[0], end=FULL_SPAN[1]) -> DataFrame:
     """From monthly trips to a registered duration model in one run.
 
@@ -235,7 +246,7 @@ def train_from_trips(spark: SparkSession, tables_dir: str, start=FULL_SPAN[0], e
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     base = job_dir(spark, tables_dir, "trip_models", uuid.uuid4().hex)
     errors, path = _fit_and_save(spark, train, test, "gbt", base)
-    version = _register(spark, tables_dir, errors, path)
+    version = _register(spark, tables_dir, errors.first()["mse"], path)
     size = extract.agg(F.countDistinct("run_date").alias("run_dates"), F.count(F.lit(1)).alias("n_rows"))
     return size.crossJoin(errors).select(
         "run_dates", "n_rows", "n_train", "n_test", "mse", "train_mse", "train_baseline_mse", F.lit(version).cast("long").alias("version")
@@ -247,7 +258,7 @@ def _artifact(spark: SparkSession, tables_dir: str):
     own = job_dir(spark, tables_dir, "models")
 
     def newest():
-        runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(_registry(spark, tables_dir))
+        runs, _ = _registered(spark, tables_dir)
         return runs.where(F.col("model_path").startswith(own)).agg(F.max_by("model_path", "version")).first()[0]
 
     path = newest()
@@ -339,11 +350,11 @@ def prediction_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The given model runs and the run of a newly trained model.
 
-    The run is appended to the registry, where the runs of earlier calls stay.
+    The run is appended to those registered by earlier calls, which stay.
     """
     given = _runs(spark, tables_dir)
     _, version = _train_and_register(spark, tables_dir)
-    runs = spark.read.schema(registry.MODEL_RUNS_SCHEMA).parquet(_registry(spark, tables_dir))
+    runs, _ = _registered(spark, tables_dir)
     return given.unionByName(runs.where(F.col("version") == version)).select(
         "version", "model_group", "created_at", "status", "mse", "model_path"
     )

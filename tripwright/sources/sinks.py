@@ -9,10 +9,12 @@ old partition overwritten with an empty one, so stale rows never survive.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +30,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_new_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and say whether it is new. Of several callers at once, only one is told so."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file":
+        # Hadoop looks for a local file before it creates it, which leaves a gap between the two.
+        local = str(hpath.toUri().getPath())
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            os.close(os.open(local, os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    return True
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder of files rather than one file."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
