@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -14,6 +15,7 @@ from tripwright.functions.parsing import duration_seconds
 from tripwright.ml import models, registry
 from tripwright.ml.features import feature_rows, value_shares
 from tripwright.ml.requests import replies, samples
+from tripwright.operators.ordering import exact_medians
 from tripwright.plans import daily, modeling
 from tripwright.schemas import MODEL_FEATURES
 from tripwright.sources.extracts import EXTRACT_ROW_COLUMNS
@@ -46,6 +48,16 @@ def test_duration_text(spark):
     assert [r.s for r in df.collect()] == [400.0, -60.0, 176400.5, None, None]
 
 
+def test_medians_by_ranges_equal_the_builtin(spark):
+    rng = random.Random(1)
+    rows = [("even", float(v)) for v in (1, 2, 3, 10)] + [("one", 5.0), ("none", None), ("same", 2.0), ("same", 2.0), ("same", 9.0)]
+    rows += [(f"g{i % 3}", rng.choice([None, rng.gauss(0, 9), float(rng.randint(-3, 3))])) for i in range(3000)]
+    values = spark.createDataFrame(rows, "name string, x double").repartition(5)
+    expected = values.where("x IS NOT NULL").groupBy("name").agg(F.median("x"), F.count("x"))
+    assert sorted(exact_medians(values, "name", "x").collect()) == sorted(expected.collect())
+    assert exact_medians(values.limit(0), "name", "x").count() == 0
+
+
 def test_split_is_stable_and_about_thirty_percent(spark):
     tables = data_dir("sf0.1")
     a = modeling.train_test_split(spark, tables)

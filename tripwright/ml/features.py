@@ -1,9 +1,9 @@
 """The duration model's training table, its split and its fitted statistics.
 
-Statistics are plain aggregates over the training rows. Every fit is one
-global aggregation whose state is bounded by the number of distinct values
-of a column (days, zones, months, hours) or is constant-size, so the final
-merge on one task stays small however many rows there are.
+Statistics are plain aggregates over the training rows. Their state is
+constant-size or bounded by the number of days, zones, months and hours, so
+the final merge on one task stays small however many rows there are. Medians,
+whose values have no such bound, are found by ranges of values.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import seconds_between, timestamp_from_text
+from tripwright.operators.ordering import exact_medians
 from tripwright.schemas import CATEGORICAL_FEATURES, LABEL, MODEL_FEATURES, NUMERIC_FEATURES
 from tripwright.sources.extracts import with_run_date
 
@@ -85,30 +86,17 @@ def _unpivot(df: DataFrame, columns: list[str], value_type: str) -> DataFrame:
 
 
 def _columns_frame(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _ord int")
+    """The names of the columns, one row for each."""
+    return df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
 
 
 def fit_medians(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact median (interpolated on even counts) and count of non-null values."""
     cols = columns or [*NUMERIC_FEATURES, LABEL]
-    row = df.agg(
-        *[F.median(c).alias(f"m{i}") for i, c in enumerate(cols)],
-        *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
+    found = exact_medians(_unpivot(df, cols, "double"), "column", "value")
+    return _columns_frame(df, cols).join(F.broadcast(found), "column", "left").select(
+        "column", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
-    return row.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        F.col(f"m{i}").cast("double").alias("median"),
-                        F.col(f"n{i}").alias("n"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
 
 
 def approx_fit_medians(
@@ -136,40 +124,35 @@ def approx_fit_medians(
 def numeric_statistics(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Median, and mean and population deviation after filling nulls with it.
 
-    One pass: the non-null values' count, mean, population variance and
-    median are aggregated together, and the ``k`` filled-in copies of the
-    median are added exactly with the parallel-variance formula. ``scale``
-    is the deviation, or 1 for a constant column.
+    One pass gives each column's count, mean and population variance of the
+    non-null values, and the ``k`` filled-in copies of the median are added
+    exactly with the parallel-variance formula. ``scale`` is the deviation, or 1
+    for a constant column.
     """
-    cols = columns or [*NUMERIC_FEATURES, LABEL]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(F.lit(1)).alias(f"rows_{i}"),
-            F.count(x).alias(f"cnt_{i}"),
-            F.avg(x).alias(f"avg_{i}"),
-            F.var_pop(x).alias(f"var_{i}"),
-            F.median(x).alias(f"med_{i}"),
-            # The filled-in median lies between the two, so it changes neither.
-            (F.min(x) == F.max(x)).alias(f"same_{i}"),
-        ]
-    row = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(cols):
-        N, n, a, v, m = (F.col(f"{p}_{i}") for p in ("rows", "cnt", "avg", "var", "med"))
-        k = N - n
-        mean = F.try_divide(n * a + k * m, N)
-        var = F.try_divide(n * (v + (a - mean) * (a - mean)) + k * (m - mean) * (m - mean), N)
-        var = F.when(n == N, v).otherwise(var)
-        mean = F.when(n == N, a).otherwise(mean)
-        # Rounding can leave a constant column a tiny deviation.
-        std = F.when(F.col(f"same_{i}"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
-        scale = F.when(std > 0, std).otherwise(1.0)
-        structs.append(
-            F.struct(F.lit(c).alias("column"), m.alias("median"), mean.alias("mean"), std.alias("std"), scale.alias("scale"))
-        )
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    cells = _unpivot(df, columns or [*NUMERIC_FEATURES, LABEL], "double")
+    x = F.col("value")
+    moments = cells.groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(x).alias("avg"),
+        F.var_pop(x).alias("var"),
+        # The filled-in median lies between the two, so it changes neither.
+        (F.min(x) == F.max(x)).alias("same"),
+    )
+    rows, n, a, v, m = (F.col(c) for c in ("rows", "n", "avg", "var", "median"))
+    k = rows - n
+    mean = F.when(k == 0, a).otherwise(F.try_divide(n * a + k * m, rows))
+    spread = n * (v + (a - F.col("mean")) * (a - F.col("mean"))) + k * (m - F.col("mean")) * (m - F.col("mean"))
+    var = F.when(k == 0, v).otherwise(F.try_divide(spread, rows))
+    # Rounding can leave a constant column a tiny deviation.
+    std = F.when(F.col("same"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+    scale = F.when(F.col("std") > 0, F.col("std")).otherwise(1.0)
+    return (
+        fit_medians(df, columns)
+        .join(moments, "column", "left")
+        .select("*", mean.alias("mean"))
+        .select("*", std.alias("std"))
+        .select("column", "median", "mean", "std", scale.alias("scale"))
+    )
 
 
 def fit_mean_std(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.ml.preprocess import LARGEST_CATEGORY, feature_pipeline, raw_feature_pipeline
@@ -81,15 +81,20 @@ def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFra
     """
     mu = train.agg(F.avg(LABEL)).first()[0]
     apart = F.col(LABEL) - F.lit(mu)
-
-    def errors(rows: DataFrame, n: str, prefix: str) -> DataFrame:
-        return squared_errors(model, rows).agg(
-            F.count(F.lit(1)).alias(n),
-            F.avg("_sq").alias(f"{prefix}mse"),
-            F.avg(apart * apart).alias(f"{prefix}baseline_mse"),
-        )
-
-    return errors(train, "n_train", "train_").crossJoin(errors(test, "n_test", ""))
+    # Both sets go through the model in one pass, and only two rows of sums come out of it.
+    both = train.withColumn("_part", F.lit("train")).unionByName(test.withColumn("_part", F.lit("test")), allowMissingColumns=True)
+
+    def of(part: str, value: Column) -> Column:
+        return F.when(F.col("_part") == part, value)
+
+    return squared_errors(model, both).agg(
+        F.count(of("train", F.lit(1))).alias("n_train"),
+        F.avg(of("train", F.col("_sq"))).alias("train_mse"),
+        F.avg(of("train", apart * apart)).alias("train_baseline_mse"),
+        F.count(of("test", F.lit(1))).alias("n_test"),
+        F.avg(of("test", F.col("_sq"))).alias("mse"),
+        F.avg(of("test", apart * apart)).alias("baseline_mse"),
+    )
 
 
 def test_mse(model: PipelineModel, test: DataFrame) -> float | None:

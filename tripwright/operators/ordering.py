@@ -11,10 +11,12 @@ that meet, so it is bounded by partitions + groups and is broadcast.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.session import ensure_checkpoint_dir
+from tripwright.session import ensure_checkpoint_dir, shared_dir
 
 _PART = "_part"
 _LOCAL = "_local"
@@ -57,3 +59,39 @@ def with_group_positions(
     joined = numbered.join(F.broadcast(offsets), [_PART, group])
     position = F.col("_offset") + F.col(_LOCAL) - F.col("_first")
     return joined.withColumn(name, position).drop(_PART, _LOCAL, "_first", "_offset")
+
+
+def exact_medians(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``group``, ``median`` and ``n`` of the non-null values, interpolated on even counts.
+
+    Equal values are counted first. The counts are dealt out by range, and from
+    the total of each range follows which one holds the middle. Only that one is
+    summed up value by value, so no task sees all values of a group.
+    """
+    spark = values.sparkSession
+    counts = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written first, so that the totals and the search see the same ranges.
+    table = f"{shared_dir(spark)}/value_counts/{uuid.uuid4().hex}"
+    dealt = counts.repartitionByRange(ranges, group, value).withColumn(_PART, F.spark_partition_id())
+    dealt.write.parquet(table)
+    frozen = spark.read.schema(dealt.schema).parquet(table)
+    totals = frozen.groupBy(group, _PART).agg(F.sum("_n").alias("_total"))
+    before = Window.partitionBy(group).orderBy(_PART)
+    spans = totals.select(
+        group,
+        _PART,
+        (F.sum("_total").over(before) - F.col("_total")).alias("_before"),
+        "_total",
+        F.sum("_total").over(Window.partitionBy(group)).alias("n"),
+    )
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor((F.col("n") + 2) / 2)
+    middle = spans.where((F.col("_before") < high) & (F.col("_before") + F.col("_total") >= low))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, _PART).orderBy(value))
+    ranked = frozen.join(F.broadcast(middle), [group, _PART]).withColumn("_upto", upto)
+
+    def at(rank):
+        """The value of one rank: the first one up to which so many values lie."""
+        return F.min(F.when(F.col("_upto") >= rank, F.col(value)))
+
+    return ranked.groupBy(group, "n").agg(((at(low) + at(high)) / 2).alias("median")).select(group, "median", "n")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 TERM_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 VOCABULARY_SIZE = 2000
 SEQUENCE_LENGTH = 60
+LOOKUP_MAPS = 256
 
 
 def terms(text: Column) -> Column:
@@ -40,16 +41,23 @@ def build_vocabulary(messages: DataFrame, size: int = VOCABULARY_SIZE, text_col:
     return top.select("term", term_id.cast("int").alias("term_id"), "count")
 
 
+def _slot(term: Column) -> Column:
+    """Which of the small maps holds a term."""
+    return F.pmod(F.xxhash64(term), F.lit(LOOKUP_MAPS)).cast("int")
+
+
 def vocabulary_lookup(vocabulary: DataFrame) -> Column:
-    """The vocabulary as a map literal from term to id.
+    """The vocabulary as an array of small maps from term to id, dealt out by the terms' hash.
 
-    The vocabulary is capped at ``VOCABULARY_SIZE`` rows by construction, so
-    collecting it to the driver and shipping it inside the plan is bounded.
+    A map is searched entry by entry, so each token is only compared with the
+    few terms of one map. The vocabulary is capped at ``VOCABULARY_SIZE`` rows
+    by construction, so collecting it to the driver and shipping it inside the
+    plan is bounded.
     """
-    pairs = vocabulary.select("term", "term_id").collect()
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*[x for r in pairs for x in (F.lit(r["term"]), F.lit(r["term_id"]))])
+    maps: list[list[Column]] = [[] for _ in range(LOOKUP_MAPS)]
+    for term, term_id, slot in vocabulary.select("term", "term_id", _slot(F.col("term"))).collect():
+        maps[slot] += [F.lit(term), F.lit(term_id)]
+    return F.array(*[F.create_map(*pairs).cast("map<string,int>") for pairs in maps])
 
 
 def tokens(text: Column) -> Column:
@@ -61,7 +69,7 @@ def tokens(text: Column) -> Column:
 def encode(text: Column, lookup: Column, length: int = SEQUENCE_LENGTH) -> Column:
     """The first ``length`` tokens as ids (0 when unknown), zero-padded."""
     first = F.slice(tokens(text), 1, length)
-    ids = F.transform(first, lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(0)))
+    ids = F.transform(first, lambda t: F.coalesce(F.try_element_at(F.get(lookup, _slot(t)), t), F.lit(0)))
     pad = F.array_repeat(F.lit(0), F.lit(length) - F.size(ids))
     return F.concat(ids, pad).cast("array<int>")
 
