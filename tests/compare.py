@@ -15,6 +15,7 @@ TABLES = [
     "trip_csv_lines",
     "extract_rows",
     "model_runs",
+    "model_artifacts",
     "scoring_requests",
     "sms_messages",
     "stored_extracts",

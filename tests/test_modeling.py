@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import duration_seconds
 from tripwright.ml import models, registry
-from tripwright.ml.features import feature_rows, value_shares
+from tripwright.ml.features import feature_rows, training_rows, value_shares
 from tripwright.ml.requests import replies, samples
 from tripwright.operators.ordering import exact_medians
 from tripwright.plans import daily, modeling
-from tripwright.schemas import MODEL_FEATURES
-from tripwright.sources.extracts import EXTRACT_ROW_COLUMNS
+from tripwright.schemas import LABEL, MODEL_FEATURES
+from tripwright.sources.extracts import EXTRACT_ROW_COLUMNS, read_extract_rows
 from tripwright.sources.sinks import export_csv
 from tripwright.sqltext import reference_sql
 
@@ -32,6 +32,7 @@ ORACLES = [
     "latest_approved_model",
     "metric_gate",
     "reject_bad_requests",
+    "reconcile_model_runs",
 ]
 
 
@@ -157,6 +158,31 @@ def test_training_on_raw_features_scores_every_sample(spark):
     assert run.n_scored == modeling.parse_samples_json(spark, tables).count()
 
 
+def test_months_are_predicted_from_earlier_ones(spark):
+    rows = modeling.backtest_duration_model(spark, data_dir("sf0.001")).orderBy("test_month").collect()
+    assert len(rows) == 3
+    for row, later in zip(rows, rows[1:]):
+        assert row.n_train + row.n_test == later.n_train
+    assert all(r.train_mse <= r.train_baseline_mse and r.median_error > 0 for r in rows)
+    one_month = spark.createDataFrame([(dt.date(2024, 1, 5), 60.0)], "run_date date, duration double")
+    assert models.backtest(one_month).columns == rows[0].__fields__ and models.backtest(one_month).count() == 0
+
+
+def test_only_a_better_model_is_released(spark):
+    tables = data_dir("sf0.001")
+    rows = training_rows(read_extract_rows(spark, f"{tables}/extract_rows.parquet")).where(f"{LABEL} IS NOT NULL")
+    far_off = models.fit_model(rows.withColumn(LABEL, F.col(LABEL) + 1e6))
+    same = models.fit_model(rows.where("split = 'train'"))
+    known = spark.read.parquet(f"{tables}/model_runs.parquet").agg(F.max("version")).first()[0]
+    for model, released in ((far_off, True), (same, False)):
+        path = models.save_model(model, f"{spark.conf.get('spark.checkpoint.dir')}/served-{released}")
+        runs = spark.createDataFrame([(5, "g", dt.datetime(2024, 1, 1), "Approved", 1.0, path)], registry.MODEL_RUNS_SCHEMA)
+        row = modeling.release_better_model(spark, tables, runs, "2024-04-01", "g").first()
+        assert (row.served_version, row.registered) == (5, released) == (5, row.new_mse < row.served_mse)
+        assert row.new_version > known if released else row.new_version is None
+        assert row.n_test == rows.where("split = 'test' AND run_date >= '2024-04-01'").count()
+
+
 def test_a_group_without_approved_run_is_named(spark):
     runs = spark.read.parquet(f"{data_dir('sf0.001')}/model_runs.parquet")
     with pytest.raises(registry.NoApprovedModel, match="no such group"):

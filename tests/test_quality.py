@@ -14,6 +14,7 @@ JOBS = [
     ("late_trip_summary", quality.late_trip_summary),
     ("duplicate_trip_groups", quality.duplicate_trip_groups),
     ("route_durations", quality.route_durations),
+    ("dropoff_delay_by_hour", quality.dropoff_delay_by_hour),
     ("extract_drift_report", quality.extract_drift_report),
     ("vendor_revenue_monthly_rollup", daily.vendor_revenue_monthly_rollup),
 ]

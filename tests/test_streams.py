@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from compare import assert_same_rows, data_dir
 
-from tripwright.plans import daily, streams
+from tripwright.plans import corrections, daily, streams
 from tripwright.sqltext import reference_sql
 from tripwright.streaming import trips as st
 
@@ -14,6 +17,7 @@ JOBS = [
     ("stream_zone_activity", streams.stream_zone_activity),
     ("stream_ml_extract", streams.stream_ml_extract),
     ("stream_trip_ingest", streams.stream_trip_ingest),
+    ("stream_corrected_revenue", streams.stream_corrected_revenue),
 ]
 
 
@@ -59,3 +63,40 @@ def test_a_table_in_many_files_is_read_whole(spark, scratch):
     streamed = streams.stream_vendor_revenue(spark, scratch).collect()
     batch = daily.vendor_revenue_backfill(spark, scratch).collect()
     assert batch and sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
+
+
+def test_corrections_keep_revenue_right_after_every_arrival(spark, scratch, monkeypatch):
+    # Three trips made up for the test: one is corrected twice, one moves to another day, one loses its vendor.
+    def version(trip, number, day, total, vendor=1):
+        return (trip, number, vendor, dt.datetime(2024, 1, day, 8), dt.datetime(2024, 1, day, 9), total, "yellow_tripdata_2024-01.csv")
+
+    names = "trip_id long, version long, VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
+    schema = f"{names}, total_amount decimal(12,2), source_file string"
+    ten, four = Decimal(10), Decimal(4)
+    arrivals = [
+        ([version(1, 5, 3, ten), version(2, 1, 3, four), version(3, 1, 4, None)], {(3, 2, 7.0), (4, 1, None)}),
+        ([version(1, 2, 9, four), version(2, 4, 5, ten), version(1, 5, 3, ten)], {(3, 1, 10.0), (4, 1, None), (5, 1, 10.0)}),
+        ([version(3, 2, 4, ten, None), version(1, 6, 5, four)], {(5, 2, 7.0)}),
+    ]
+    inbox, root, checkpoint = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run():
+        source = st.read_stream(spark, inbox, spark.createDataFrame([], schema).schema)
+        st.corrected_revenue_stream(source, root, checkpoint)
+
+    for rows, expected in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        with monkeypatch.context() as patch:
+            # Stopped after the reports are written, but before the current trips are.
+            written = corrections.overwrite_date_partitions
+
+            def stop_at_current(df, path, dates):
+                if path.endswith("/current"):
+                    raise RuntimeError("stopped in the middle of a batch")
+                written(df, path, dates)
+
+            patch.setattr(corrections, "overwrite_date_partitions", stop_at_current)
+            with pytest.raises(Exception, match="middle of a batch"):
+                run()
+        run()
+        assert {(r.day, r.trips, r.total_amount) for r in st.corrected_revenue_result(spark, root).collect()} == expected

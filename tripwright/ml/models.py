@@ -9,16 +9,20 @@ on the same features serves as the cheap baseline.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.ml.preprocess import LARGEST_CATEGORY, feature_pipeline, raw_feature_pipeline
+from tripwright.operators.ordering import exact_medians
 from tripwright.schemas import LABEL
 
 MODEL_GROUP = "trip-duration-regressor"
 SEED = 40
+ERRORS = ["n_train", "n_test", "mse", "baseline_mse", "train_mse", "train_baseline_mse"]
 
 
 def regressor(kind: str = "gbt"):
@@ -101,6 +105,33 @@ def test_mse(model: PipelineModel, test: DataFrame) -> float | None:
     return squared_errors(model, test).agg(F.avg("_sq")).first()[0]
 
 
+def backtest(rows: DataFrame, kind: str = "gbt") -> DataFrame:
+    """Errors on each month of run dates but the first, by a model fitted on all earlier months.
+
+    ``rows`` are training rows with their ``run_date``; those without a label
+    are left out. The model is fitted once for each month of the calendar.
+    """
+    month = F.trunc("run_date", "month")
+    labelled = rows.where(F.col(LABEL).isNotNull()).withColumn("test_month", month)
+    months = sorted(r[0] for r in labelled.select("test_month").distinct().collect())
+    errors, apart = [], []
+    for tested in months[1:]:
+        train, test = labelled.where(F.col("test_month") < F.lit(tested)), labelled.where(F.col("test_month") == F.lit(tested))
+        model = fit_model(train, kind)
+        errors.append((tested, *evaluate(model, train, test).select(*ERRORS).first()))
+        apart.append(model.transform(test).select("test_month", F.abs(F.col("prediction") - F.col(LABEL)).alias("error")))
+    spark = rows.sparkSession
+    counted = spark.createDataFrame(
+        errors, "test_month date, n_train long, n_test long, mse double, baseline_mse double, train_mse double, train_baseline_mse double"
+    )
+    if not apart:
+        return counted.select("test_month", "n_train", "n_test", "mse", F.lit(None).cast("double").alias("median_error"), *ERRORS[3:])
+    medians = exact_medians(reduce(DataFrame.unionAll, apart), "test_month", "error")
+    return counted.join(medians, "test_month").select(
+        "test_month", "n_train", "n_test", "mse", F.col("median").alias("median_error"), *ERRORS[3:]
+    )
+
+
 # Bands of trip lengths, each with the number of seconds it stays below.
 DURATION_BANDS = {"negative": 0, "under_1h": 3600, "1h_to_3h": 10800, "3h_to_24h": 86400, "over_24h": float("inf")}
 

@@ -53,6 +53,25 @@ def metric_gate(runs: DataFrame, threshold: float, lower_is_better: bool = True)
     return runs.where(m.isNotNull() & passed)
 
 
+def reconcile(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Runs whose artifact is missing, and stored artifacts that no run names.
+
+    ``artifacts`` lists stored objects by ``path``, of which one path may have
+    several. A path matches a run's ``model_path`` only as it is written.
+    """
+    stored = artifacts.groupBy("path").agg(F.sum("size_bytes").alias("size_bytes"))
+    both = runs.join(stored, F.col("model_path") == F.col("path"), "full_outer")
+    missing = F.col("path").isNull()
+    return both.where(missing | F.col("version").isNull()).select(
+        F.when(missing, "missing_artifact").otherwise("unnamed_artifact").alias("finding"),
+        F.coalesce("model_path", "path").alias("model_path"),
+        "version",
+        "model_group",
+        "status",
+        "size_bytes",
+    )
+
+
 def register_run(
     runs: DataFrame,
     path: str,

@@ -89,6 +89,33 @@ def route_durations(trips: DataFrame) -> DataFrame:
     )
 
 
+def dropoff_delays(trips: DataFrame) -> DataFrame:
+    """How far trips lie from their route's median duration, per pickup zone and hour.
+
+    Trips of equal route, hour and duration are counted together once. Both the
+    routes' medians and the delays come from these counts, so a busy zone or
+    route costs no more than its distinct durations.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    counted = (
+        trips.dropna(subset=route)
+        .groupBy(*route, F.hour("tpep_pickup_datetime").alias("pickup_hour"), seconds.alias("seconds"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    medians = counted.groupBy(*route).agg(F.percentile("seconds", 0.5, F.col("n")).alias("median_duration"))
+    delay = F.col("seconds") - F.col("median_duration")
+    return (
+        counted.join(medians, route)
+        .groupBy("PULocationID", "pickup_hour")
+        .agg(
+            F.sum("n").alias("trips"),
+            F.percentile(delay, 0.5, F.col("n")).alias("median_delay"),
+            F.sum(F.when(delay > 0, F.col("n")).otherwise(0)).alias("slower_trips"),
+        )
+    )
+
+
 def extract_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """How stored extract rows compare with recomputed ones, per run date.
 

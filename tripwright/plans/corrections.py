@@ -3,13 +3,14 @@
 Trips arrive in versions. The table of current trips keeps the newest version
 of each, partitioned by run date. A delivery may move a trip from one run date
 to another, so the extracts and current trips of both dates are rewritten, and
-no others.
+no others. Other reports by run date can follow corrections in the same way.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def apply_trip_versions(versions: DataFrame, root: str) -> list[dt.date]:
-    """Bring ``root/current`` and ``root/extracts`` up to date; the run dates rewritten.
+def apply_trip_versions(
+    versions: DataFrame, root: str, report: Callable[[DataFrame], DataFrame] = reports.ml_extract, name: str = "extracts"
+) -> list[dt.date]:
+    """Bring ``root/current`` and the ``report`` of its trips, ``root/name``, up to date; the run dates rewritten.
 
     A version that isn't newer than the current one changes nothing. The
     current trips are replaced last, so a delivery that failed half-way is
@@ -63,8 +66,8 @@ def apply_trip_versions(versions: DataFrame, root: str) -> list[dt.date]:
     dates = sorted(row["date"] for row in moves.collect())  # no more than the calendar has
     kept = known.where(F.col("run_date").isin(dates)).join(news, "trip_id", "left_anti")
     current = kept.unionByName(news.select(*newest.columns).dropDuplicates(["trip_id"]))
-    extract = reports.ml_extract(current.where(F.col("run_date") != F.lit(NO_RUN_DATE)))
-    overwrite_date_partitions(extract, f"{root}/extracts", dates)
+    changed = report(current.where(F.col("run_date") != F.lit(NO_RUN_DATE)))
+    overwrite_date_partitions(changed, f"{root}/{name}", dates)
     overwrite_date_partitions(current, table, dates)
     return dates
 

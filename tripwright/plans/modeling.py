@@ -220,6 +220,32 @@ def linear_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.select(*ERROR_COLUMNS, "train_mse", "train_baseline_mse")
 
 
+def backtest_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test errors month by month, each of a model that knows only the months before."""
+    return models.backtest(feats.training_rows(_rows(spark, tables_dir)))
+
+
+def release_better_model(spark: SparkSession, tables_dir: str, runs: DataFrame, since: str, group: str = models.MODEL_GROUP) -> DataFrame:
+    """Train a new model, and register it only if it beats the served one on test rows from ``since`` on.
+
+    The served run is the newest approved one of ``group`` in ``runs``. One row
+    tells both errors and, if the new model is better, its version.
+    """
+    served = registry.approved_model_of(runs, group)
+    train, test = _split_rows(spark, tables_dir)
+    newest = test.where((F.col("run_date") >= F.lit(since).cast("date")) & F.col(LABEL).isNotNull())
+    model = models.fit_model(train)
+    path = models.save_model(model, job_dir(spark, tables_dir, "candidates", uuid.uuid4().hex))
+    served_mse = models.test_mse(models.load_model(served["model_path"]), newest)
+    new_mse = models.test_mse(model, newest)
+    better = new_mse is not None and new_mse < served_mse
+    version = _register(spark, tables_dir, new_mse, path) if better else None
+    return spark.createDataFrame(
+        [(served["version"], newest.count(), served_mse, new_mse, better, version)],
+        "served_version long, n_test long, served_mse double, new_mse double, registered boolean, new_version long",
+    )
+
+
 def train_on_raw_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A duration model on the seven inputs' own values, saved, reloaded and applied to every request sample.
 
@@ -360,6 +386,11 @@ def register_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconcile_model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs without their artifact, and artifacts without a run."""
+    return registry.reconcile(_runs(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "model_artifacts")))
+
+
 def latest_approved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model group, the newest approved run."""
     return registry.latest_approved(_runs(spark, tables_dir))

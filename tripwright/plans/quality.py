@@ -31,6 +31,11 @@ def route_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.route_durations(_trips(spark, tables_dir))
 
 
+def dropoff_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when trips take longer than usual on their route."""
+    return reports.dropoff_delays(_trips(spark, tables_dir))
+
+
 def extract_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored extract file, how it differs from the extract of today's trips."""
     configure(spark)

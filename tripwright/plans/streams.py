@@ -52,7 +52,17 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.ingested_result(spark, root)
 
 
+def stream_corrected_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor revenue of the current trips, while their corrections arrive in any order."""
+    configure(spark)
+    root, checkpoint = _paths(spark, tables_dir, "corrected_revenue")
+    source = table_path(tables_dir, "trip_versions")
+    st.corrected_revenue_stream(st.read_stream(spark, source, spark.read.parquet(source).schema), root, checkpoint)
+    return st.corrected_revenue_result(spark, root)
+
+
 __all__ = [
+    "stream_corrected_revenue",
     "stream_vendor_revenue",
     "stream_zone_activity",
     "stream_ml_extract",

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.functions.dates import trip_run_date
+from tripwright.operators import reports
+from tripwright.plans.corrections import apply_trip_versions
 from tripwright.schemas import EXTRACT_KEYS, TRIP_SCHEMA
 from tripwright.sources import csv_lines
 from tripwright.sources.sinks import is_folder, path_exists
@@ -150,6 +152,25 @@ def ml_extract_result(spark: SparkSession, table: str) -> DataFrame:
     return partials.groupBy("run_date", *EXTRACT_KEYS).agg(F.sum("counts").cast("long").alias("counts"))
 
 
+def corrected_revenue_stream(versions: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep vendor revenue right while versions of trips arrive.
+
+    Each micro-batch rewrites the run dates whose trips it changes. A batch that
+    runs again finds its versions applied, or completes what it had begun.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_trip_versions(batch, root, reports.vendor_revenue_with_counts, "revenue")
+
+    run_until_caught_up(versions.writeStream.foreachBatch(apply), checkpoint)
+
+
+def corrected_revenue_result(spark: SparkSession, root: str) -> DataFrame:
+    revenue = spark.read.parquet(f"{root}/revenue")
+    day, month = F.dayofmonth("run_date").alias("day"), F.month("run_date").alias("month")
+    return revenue.select("run_date", "VendorID", day, month, "trips", "total_amount")
+
+
 # --- CSV lines as they arrive ---------------------------------------------
 
 
