@@ -75,7 +75,7 @@ def test_withdrawn_and_corrected_lines_leave_no_trace(spark, scratch):
             f"{scratch}/trip_csv_lines.parquet"
         )
         trips = ingest.ingest_trip_csv(spark, scratch, output=f"{scratch}/out")
-        bad = spark.read.parquet(f"{scratch}/out/quarantine")
+        bad = spark.read.parquet(f"{scratch}/out/lines/table=quarantine")
         return [sorted((r.source_file[-6:-4], r.line_number) for r in x.collect()) for x in (trips, bad)]
 
     january, february = "yellow_tripdata_2024-01.csv", "yellow_tripdata_2024-02.csv"
@@ -95,7 +95,7 @@ def test_month_files_are_bound_by_header_and_replaced(spark, scratch):
         for month, lines in files.items():
             (folder / f"yellow_tripdata_2024-{month[1:]}.csv").write_text("".join(f"{line}\n" for line in lines))
         trips = ingest.load_month_files(spark, str(folder), f"{scratch}/out").collect()
-        tables = (spark.read.parquet(f"{scratch}/out/{t}") for t in ("quarantine", "header_faults"))
+        tables = (spark.read.parquet(f"{scratch}/out/{t}") for t in ("lines/table=quarantine", "header_faults"))
         return [sorted((r.source_month.month, str(r.fare_amount)) for r in trips)] + [
             sorted(r.source_file[-6:-4] for r in t.collect()) for t in tables
         ]
@@ -104,9 +104,12 @@ def test_month_files_are_bound_by_header_and_replaced(spark, scratch):
         return ",".join(["new", *line.split(",")[::-1]])
 
     first = load(
-        m01=[HEADER, GOOD, GOOD, "", bad],
+        m01=[HEADER, GOOD, GOOD, "", bad, HEADER],
         m02=[backwards(HEADER), backwards(GOOD), GOOD],
         m03=[HEADER.replace("VendorID", "vendor"), GOOD],
     )
-    assert first == [[(1, "5.50"), (1, "5.50"), (2, "5.50")], ["01", "02", "03"], ["03"]]
+    # A header that comes again is a line that doesn't parse.
+    assert first == [[(1, "5.50"), (1, "5.50"), (2, "5.50")], ["01", "01", "02", "03"], ["03"]]
+    faulty = spark.read.parquet(f"{scratch}/out/lines/table=quarantine").where("source_file LIKE '%03.csv'").first()
+    assert (faulty.reason, faulty.column, faulty.line) == ("bad_value", "VendorID", GOOD)
     assert load(m01=[HEADER, bad], m03=[HEADER, GOOD]) == [[(2, "5.50"), (3, "5.50")], ["01", "02"], []]

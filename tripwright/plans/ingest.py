@@ -23,7 +23,7 @@ from tripwright.plans.daily import (
 )
 from tripwright.session import configure, job_dir, table_path
 from tripwright.sources import csv_lines
-from tripwright.sources.sinks import overwrite_date_partitions, read_date_partitions
+from tripwright.sources.sinks import overwrite_date_partitions, overwrite_partitions, read_date_partitions
 from tripwright.sources.trips import select_run_dates
 
 
@@ -42,26 +42,20 @@ def _month_lines(spark: SparkSession, tables_dir: str, run_date) -> DataFrame:
 def ingest_trip_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Typed trips from every valid CSV line, written by source month.
 
-    Rejected lines go to the quarantine table beside it. Each line is checked
-    once for both. The tables mirror the lines: what a corrected or withdrawn
+    Rejected lines go to the quarantine table beside it, in the same write. The tables mirror the lines: what a corrected or withdrawn
     file no longer gives is gone after the next run.
     """
-    lines = read_lines(spark, tables_dir)
-    out = output or job_dir(spark, tables_dir, "ingested")
-    classified = csv_lines.classify_lines(lines).persist()
-    trips = csv_lines.valid_rows(classified)
-    try:
-        for rows, partition, name in (
-            (trips, "source_month", "trips"),
-            (csv_lines.rejected_rows(classified), "source_file", "quarantine"),
-        ):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(
-                f"{out}/{name}"
-            )
-    finally:
-        classified.unpersist()
-    written = spark.read.schema(trips.schema).parquet(f"{out}/trips")
-    return written.select("source_file", "line_number", "source_month", *csv_lines.TRIP_COLUMN_NAMES)
+    out = (output or job_dir(spark, tables_dir, "ingested")) + "/lines"
+    dealt = csv_lines.dealt_lines(csv_lines.classify_lines(read_lines(spark, tables_dir)))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*csv_lines.DEALT_TO).parquet(out)
+    return _dealt(spark, out, csv_lines.TRIPS, dealt).select(
+        "source_file", "line_number", "source_month", *csv_lines.TRIP_COLUMN_NAMES
+    )
+
+
+def _dealt(spark: SparkSession, path: str, table: str, dealt: DataFrame) -> DataFrame:
+    """One of the tables that ``dealt`` lines were written to."""
+    return spark.read.schema(dealt.schema).parquet(path).where(F.col("table") == table)
 
 
 def load_month_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -69,23 +63,17 @@ def load_month_files(spark: SparkSession, folder: str, output: str) -> DataFrame
 
     Columns are bound by header name; others are ignored. A month that is
     loaded again replaces all rows it gave before, and other months stay.
-    Lines that do not parse go to ``output/quarantine``. A file whose header
+    Lines that do not parse go to ``output/lines/table=quarantine``. A file whose header
     lacks a trip column gives no trips and is listed in ``output/header_faults``.
     """
     configure(spark)
     lines, headers = csv_lines.read_month_files(spark, folder)
     months = [r[0] for r in headers.select(file_month(F.col("source_file"))).collect()]
     csv_lines.missing_columns(headers).write.mode("overwrite").parquet(f"{output}/header_faults")
-    classified = csv_lines.classify_lines(lines, headers).persist()
-    trips = csv_lines.valid_rows(classified).drop("line_number")
-    rejected = csv_lines.rejected_rows(classified).drop("line_number")
-    rejected = rejected.withColumn("source_month", file_month(F.col("source_file")))
-    try:
-        overwrite_date_partitions(trips, f"{output}/trips", months, partition_col="source_month")
-        overwrite_date_partitions(rejected, f"{output}/quarantine", months, partition_col="source_month")
-    finally:
-        classified.unpersist()
-    written = spark.read.schema(trips.schema).parquet(f"{output}/trips").where(F.col("source_month").isin(months))
+    dealt = csv_lines.dealt_lines(csv_lines.classify_lines(lines, headers)).drop("line_number")
+    folders = [f"table={t}/source_month={m}" for t in (csv_lines.TRIPS, csv_lines.QUARANTINE) for m in months]
+    overwrite_partitions(dealt, f"{output}/lines", folders, csv_lines.DEALT_TO)
+    written = _dealt(spark, f"{output}/lines", csv_lines.TRIPS, dealt).where(F.col("source_month").isin(months))
     return written.select("source_file", "source_month", *csv_lines.TRIP_COLUMN_NAMES)
 
 

@@ -27,8 +27,6 @@ lines AS (
   FROM cells GROUP BY source_file, line_number
 )
 SELECT *,
-       CASE WHEN n_header IS NULL THEN 'no_header'
-            WHEN missing THEN 'missing_columns'
-            WHEN n_fields <> n_header THEN 'field_count'
-            WHEN failed IS NOT NULL THEN 'bad_value' END AS reason
+       CASE WHEN n_header IS NULL OR n_fields <> n_header THEN 'field_count'
+            WHEN missing OR failed IS NOT NULL THEN 'bad_value' END AS reason
 FROM lines

@@ -155,13 +155,14 @@ def bind_lines(
 
 
 def _status(bound: DataFrame) -> Column:
-    """Why a bound line is rejected, or null when it is valid."""
-    return (
-        F.when(F.col("_header_size").isNull(), F.lit("no_header"))
-        .when(F.size("_missing") > 0, F.lit("missing_columns"))
-        .when(F.col("_fields") != F.col("_header_size"), F.lit("field_count"))
-        .when(F.col("_failed").isNotNull(), F.lit("bad_value"))
-    )
+    """Why a bound line is rejected, or null when it is valid.
+
+    Without a header no number of fields is right. A trip column that the header
+    lacks has no value in any line.
+    """
+    miscounted = F.col("_header_size").isNull() | (F.col("_fields") != F.col("_header_size"))
+    bad = (F.size("_missing") > 0) | F.col("_failed").isNotNull()
+    return F.when(miscounted, F.lit("field_count")).when(bad, F.lit("bad_value"))
 
 
 def keep_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
@@ -180,7 +181,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     """Every non-blank data line, typed, with ``reason`` null when valid."""
     bound = bind_lines(lines, headers=headers)
     return bound.withColumn("reason", _status(bound)).withColumn(
-        "column", F.when(F.col("reason") == "bad_value", F.col("_failed"))
+        "column", F.when(F.col("reason") == "bad_value", F.coalesce(F.get("_missing", F.lit(0)), F.col("_failed")))
     )
 
 
@@ -207,22 +208,47 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return keep_where(classified, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
+# Tables that classified lines are dealt to, by month.
+DEALT_TO = ["table", "source_month"]
+TRIPS, QUARANTINE = "trips", "quarantine"
+
+
+def dealt_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines with the name of their ``table``, so that one write fills both.
+
+    Trips have no ``reason``, ``column`` and ``line``, and rejected lines no values.
+    """
+    valid = F.col("reason").isNull()
+    return classified.select(
+        F.when(valid, TRIPS).otherwise(QUARANTINE).alias("table"),
+        file_month(F.col("source_file")).alias("source_month"),
+        "source_file",
+        "line_number",
+        *[F.when(valid, F.col(c)).alias(c) for c in TRIP_COLUMN_NAMES],
+        "reason",
+        "column",
+        F.when(~valid, F.col("line")).alias("line"),
+    )
+
+
 def read_month_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Data lines and headers of the monthly CSV files in ``folder``.
 
-    A file's first line is its header. A later line that repeats it is no data
-    either. Large files are read by several tasks, so lines carry no number.
+    A file's first line is its header; a later line that repeats it is data like
+    any other. Large files are read by several tasks, so lines carry no number.
     """
+    # Read as CSV with a separator that no text holds, because only then does Spark leave out each file's first line.
+    lines = spark.read.schema("line string").options(
+        header=True, sep="\uffff", quote="", escape="", lineSep="\n", maxCharsPerColumn=-1, pathGlobFilter=MONTH_FILE_GLOB
+    )
+    data = lines.csv(folder).select(
+        F.col("_metadata.file_name").alias("source_file"), F.lit(None).cast("long").alias("line_number"), "line"
+    )
     reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", MONTH_FILE_GLOB)
-    text = reader.text(folder).select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
     # One line per monthly file is read here.
     first = [(path.rsplit("/", 1)[1], reader.text(path).first()) for path in reader.text(folder).inputFiles()]
     headers = spark.createDataFrame([(name, row and row[0]) for name, row in first], "source_file string, header string")
-    data = text.join(F.broadcast(headers), "source_file").where(F.col("line") != F.col("header"))
-    return (
-        data.select("source_file", F.lit(None).cast("long").alias("line_number"), "line"),
-        headers.select("source_file", split_fields(F.col("header")).alias("_header")),
-    )
+    return data.where(F.col("line").isNotNull()), headers.select("source_file", split_fields(F.col("header")).alias("_header"))
 
 
 def missing_columns(headers: DataFrame) -> DataFrame:

@@ -64,17 +64,38 @@ def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def _partition_files(spark: SparkSession, path: str, partition_col: str) -> dict[str, set[str]]:
-    """Names of the files in each date partition at ``path``, by date text."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{partition_col}=*/*")
+def _partition_files(spark: SparkSession, path: str, columns: list[str]) -> dict[str, set[str]]:
+    """Names of the files in each partition at ``path``, by its folder such as ``run_date=2024-01-28``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([path, *(f"{c}=*" for c in columns), "*"]))
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files: dict[str, set[str]] = {}
     for status in fs.globStatus(hpath) or []:
-        folder, name = str(status.getPath().toString()).rsplit("/", 2)[1:]
-        files.setdefault(folder.partition("=")[2], set()).add(name)
+        *folder, name = str(status.getPath().toString()).rsplit("/", len(columns) + 1)[1:]
+        files.setdefault("/".join(folder), set()).add(name)
     return files
 
 
+def overwrite_partitions(df: DataFrame, path: str, folders: Iterable[str], columns: list[str]) -> None:
+    """Replace the partitions ``folders`` at ``path`` with the rows of ``df``, by ``columns``.
+
+    Rows are dealt out by partition before the write, so each gets few files. A
+    requested partition whose files are the same after the write as before it
+    got no rows, and is replaced with an empty one.
+    """
+    spark = df.sparkSession
+    before = _partition_files(spark, path, columns)
+    df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *columns
+    ).parquet(path)
+    if not before:
+        return
+    after = _partition_files(spark, path, columns)
+    empty = spark.createDataFrame([], df.drop(*columns).schema)
+    for folder in set(folders):
+        if folder in before and before[folder] == after.get(folder):
+            empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def overwrite_date_partitions(
     df: DataFrame,
     path: str,
@@ -82,24 +103,8 @@ def overwrite_date_partitions(
     *,
     partition_col: str = "run_date",
 ) -> None:
-    """Replace the partitions of ``dates`` at ``path`` with the rows of ``df``.
-
-    Rows are dealt out by date before the write, so a date gets few files. A
-    requested date whose files are the same after the write as before it got
-    no rows, and its old partition is replaced with an empty one.
-    """
-    spark = df.sparkSession
-    before = _partition_files(spark, path, partition_col)
-    df.hint("rebalance", partition_col).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(partition_col).parquet(path)
-    if not before:
-        return
-    after = _partition_files(spark, path, partition_col)
-    empty = spark.createDataFrame([], df.drop(partition_col).schema)
-    for date in {d.isoformat() for d in dates}:
-        if date in before and before[date] == after.get(date):
-            empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={date}")
+    """Replace the partitions of ``dates`` at ``path`` with the rows of ``df``."""
+    overwrite_partitions(df, path, [f"{partition_col}={d.isoformat()}" for d in dates], [partition_col])
 
 
 def read_date_partitions(
