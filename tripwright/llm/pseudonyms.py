@@ -29,7 +29,8 @@ _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+%-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<value>[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])",
+    # After a colon, a word without quotes or digits is prose, as in "the secret: practice".
+    "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b[\"']?[ \t]*)(?:=[ \t]*[\"']?|:[ \t]*(?:[\"']|(?=[A-Za-z+/_.-]*\d)))(?P<value>[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ipv4": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d|[./-]\d)",
@@ -51,8 +52,11 @@ class Permutation:
         self._key = hashlib.blake2b(key, digest_size=32).digest()
 
     def _mix(self, tweak: bytes, step: int, half: int, size: int) -> int:
-        data = b"%d|%d|%s" % (step, half, tweak)
-        return int.from_bytes(hashlib.blake2b(data, key=self._key).digest(), "big") % size
+        """A keyed number below ``size``, from at least 128 more bits than it has, so that all are as likely."""
+        data = b"%d|%x|%s" % (step, half, tweak)
+        blocks = 1 + (size.bit_length() + 127) // 512
+        digests = (hashlib.blake2b(data, key=self._key, salt=b"%d" % i if i else b"").digest() for i in range(blocks))
+        return int.from_bytes(b"".join(digests), "big") % size
 
     def _network(self, value: int, size: int, tweak: bytes, forward: bool) -> int:
         """One pass of the Feistel network over a rectangle of at least ``size`` cells."""
