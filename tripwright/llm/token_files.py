@@ -84,7 +84,7 @@ class _Words(dict):
     """Ids of each word with the space before it.
 
     Letters and the mark after them are pieces of their own, so a word that
-    ends in a mark is put together from both and not remembered itself.
+    ends in a mark is put together from both.
     """
 
     def __init__(self, encode):
@@ -95,9 +95,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         mark = self._marks.get(word[-1:])
         letters = word[:-1]
-        if mark and letters.isalpha():
-            return self[letters] + mark
-        ids = self._encode(f" {word}")
+        ids = self[letters] + mark if mark and letters.isalpha() else self._encode(f" {word}")
         if len(word) <= LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
