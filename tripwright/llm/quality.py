@@ -9,11 +9,11 @@ that loses most of its words this way is rejected.
 Copies of one article would make all of its lines look like boilerplate, also
 where each copy has other words edited. So each line is sketched by some of its
 three-word passages, and passages that many of a host's texts hold are common.
-A document whose lines all resemble common text has nothing of its own: it is
-known by the first of its common passages, which its near copies share. Any
-other document is known by its longest line that is its own. A line's holders
-are counted by what they are known by, so a group of near copies counts about
-once, and pages that share only a notice count one by one.
+A line's holders are told apart by what they have outside of it. Where that all
+resembles common text, a document is known by the first of its common passages,
+which its near copies share. Otherwise it is known by its longest line that is
+its own. So a group of near copies counts about once, and pages that share only
+a notice count one by one, however few words they have beside it.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ LINE_DOCUMENTS = 10
 SKETCH_WORDS = 3
 SKETCH_SIZE = 8
 COMMON_SHARE = 0.25
-# A document has text of its own when over this share of its words is in lines
-# that do not resemble common text.
+# A document has text of its own outside a line when over this share of its
+# other words is in lines that do not resemble common text.
 OWN_SHARE = 0.1
 # A document is depleted when boilerplate holds over this share of its words.
 MOST_BOILERPLATE = 0.7
@@ -188,13 +188,22 @@ def boilerplate_lines(lines: DataFrame) -> DataFrame:
     each = F.arrays_zip("line_hashes", "line_words", "line_sketches")
     own_words = F.aggregate("own", F.lit(0).cast("long"), lambda total, line: total + line["line_words"])
     longest = F.array_max(F.transform("own", lambda line: F.struct(line["line_words"], line["line_hashes"])))
-    known_by = F.when(own_words > OWN_SHARE * F.col("n_words"), longest["line_hashes"]).otherwise(F.array_min("found"))
+    outside = F.col("n_words") - F.col("line.line_words")
+    known_by = F.when(F.col("own_words") > OWN_SHARE * outside, F.col("longest")).otherwise(F.col("passage"))
     shared = (
         lines.join(by_host, "host")
         .select("host", "n_words", each.alias("each"), F.array_intersect(F.flatten("line_sketches"), "common").alias("found"))
         .where(F.size("found") > 0)
         .select("host", "n_words", "each", "found", F.filter("each", lambda line: ~resembles(line)).alias("own"))
-        .select("host", known_by.alias("holder"), F.explode(F.array_except("each.line_hashes", "own.line_hashes")).alias("line"))
+        .select(
+            "host",
+            "n_words",
+            own_words.alias("own_words"),
+            longest["line_hashes"].alias("longest"),
+            F.array_min("found").alias("passage"),
+            F.explode(F.array_except("each", "own")).alias("line"),
+        )
+        .select("host", known_by.alias("holder"), F.col("line.line_hashes").alias("line"))
     )
     return _often_held(shared.distinct().groupBy("host", "line").agg(F.count("*").alias("holders")), documents)
 
