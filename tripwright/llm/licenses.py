@@ -2,7 +2,9 @@
 
 Every line and paragraph that speaks of a licence is compared with templates
 of licence notices: both are weighted by TF-IDF over the templates, and their
-cosine picks the licence. An SPDX line names its licence itself. A file without
+cosine picks the licence. Versions of a licence read nearly alike, so the version
+is the one that the notice states; a version without a template is unfamiliar.
+An SPDX line names its licence itself. A file without
 a notice of its own takes the licence of the nearest directory above it that
 has a licence file. A notice of an unfamiliar licence leaves the file unknown,
 and an unfamiliar licence file the files below it.
@@ -45,6 +47,8 @@ TEMPLATES = {
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "GNU General Public License Version 2, June 1991",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or any later version",
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
@@ -119,7 +123,7 @@ _NOTICE = re.compile(
 # What puts a text under some licence, unless it points to a licence file.
 _STATES = re.compile(
     r"(?:licen[cs]ed|released|distributed|available|provided|governed|redistribute[^.]{0,40})\s+(?:under|by)\s[^.]{0,80}licen[cs]e"
-    r"|licen[cs]ed under|permission (?:is hereby granted|to use, copy)|redistribution and use|waived all copyright",
+    r"|licen[cs]ed under|subject to (?:the )?[^.]{0,80}licen[cs]e|permission (?:is hereby granted|to use, copy)|redistribution and use|waived all copyright",
     re.I,
 )
 _ELSEWHERE = re.compile(r"\b(?:LICEN[CS]E|COPYING)(?:\.\w+)?\s+file\b|\b(?:[Ss]ee|in|file)\s+(?:the\s+)?(?:LICEN[CS]E|COPYING)\b")
@@ -129,6 +133,13 @@ _NO_ENDORSEMENT = re.compile(r"endorse\s+or\s+promote|3-clause", re.I)
 _SPDX = re.compile(
     r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)"
 )
+# A version stands behind the licence's name, its short form or "version".
+_VERSION = re.compile(
+    r"(?:licen[cs]e|gpl|\b[em]pl|\bversion|\bv|\bby|\b[ns][acd]|attribution|sharealike|noncommercial|noderivatives|cc0)"
+    r"[\s,.(#*/-]*(?:(?:version|v)[\s.]*)?(\d(?:\.\d+)?)(?![\w-]|\.\d)",
+    re.I,
+)
+_VERSIONED = re.compile(r"(.+)-(\d+(?:\.\d+)+)")
 _TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 
@@ -141,6 +152,7 @@ class Templates:
         counts = [Counter(_TERM.findall(t.lower())) for _, t in texts]
         holders = Counter(term for c in counts for term in c)
         self._names = [name for name, _ in texts]
+        self._versions = {(m[1], float(m[2])): m[0] for m in map(_VERSIONED.fullmatch, templates) if m}
         self._idf = {term: 1 + math.log(len(texts) / n) for term, n in holders.items()}
         self._unseen = 1 + math.log(len(texts))
         self._by_term: dict[str, list[tuple[int, float]]] = {}
@@ -161,6 +173,14 @@ class Templates:
                 scores[i] += weight * other
         return min(((-s, self._names[i]) for i, s in scores.items()), default=(0.0, ""))
 
+    def of_version(self, name: str, notice: str, text: str) -> str | None:
+        """``name`` in the version that the notice states, or else the whole text; None if that has no template."""
+        versioned = _VERSIONED.fullmatch(name)
+        stated = [float(v) for v in _VERSION.findall(notice) or _VERSION.findall(text)] if versioned else []
+        if not stated or float(versioned[2]) in stated:
+            return name
+        return next((self._versions[versioned[1], v] for v in stated if (versioned[1], v) in self._versions), None)
+
     def scan(self, text: str) -> tuple[str | None, float | None, bool, bool]:
         """Licence that a whole text states, cosine of its notice; has it an unfamiliar notice, and any words?"""
         words = bool(text.strip())
@@ -170,11 +190,12 @@ class Templates:
         if named:
             return re.sub(r"(?<=\d)(?:-only|-or-later|\+)(?![\w.-])", "", named[1]), 1.0, False, words
         passages = {p for p in (*text.split("\n"), *re.split(r"\n\s*\n", text)) if _NOTICE.search(p)}
-        score, name = min(map(self.best, passages), default=(0.0, ""))
+        score, name, notice = min(((*self.best(p), p) for p in passages), default=(0.0, "", ""))
         if name == "BSD-3-Clause" and _BSD_CONDITIONS.search(text) and not _NO_ENDORSEMENT.search(text):
             name = "BSD-2-Clause"
         if -score >= LEAST_SIMILARITY:
-            return name, min(1.0, -score), False, words
+            name = self.of_version(name, notice, "\n".join(sorted(passages)))
+            return name, min(1.0, -score) if name else None, not name, words
         return None, None, any(_STATES.search(p) and not _ELSEWHERE.search(p) for p in passages), words
 
 
@@ -221,6 +242,8 @@ def scan_licenses(
         .groupBy("folder")
         .agg(F.max_by("stated", "depth").alias("inherited"))
     )
+    # Written first, so that the join can deal out the files of a large folder.
+    nearest = staged(nearest, "folder-licenses")
     own = F.col("license").isNotNull()
     joined = scanned.withColumn("folder_", F.when(bare, folder)).join(
         nearest.withColumnRenamed("folder", "folder_"), "folder_", "left"
