@@ -27,7 +27,9 @@ from .common import free_name, prepare_workers, staged
 
 WINDOW = 13
 BLOCK_BYTES = 8 << 20
-PAIRS_AT_ONCE = 4_000_000
+# Windows looked up at once, and matches handled at once.
+WINDOWS_AT_ONCE = 1 << 17
+PAIRS_AT_ONCE = 500_000
 
 # Letters A-Z become lower case; what separates words becomes a space.
 _WORD_BYTES = bytes(
@@ -48,19 +50,27 @@ class Benchmark:
         self.vocabulary: dict[bytes, int] = {}
         self.ids = [item for item, _ in items]
         self._window = window
-        low, high, lengths, owners, places = [], [], [], [], []
-        for number, (_, text) in enumerate(items):
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
-            size = min(window, len(words))
-            for at in range(len(words) - size + 1 if size else 0):
-                own = words[at : at + size]
-                low.append(own + [0] * (window - size))
-                high.append(own + [2**32 - 1] * (window - size))
-                lengths.append(size)
-                owners.append(number)
-                places.append(at)
-        self._low, self._high = self._keys(np.array(low or [[0] * window])), self._keys(np.array(high or [[0] * window]))
-        self._lengths, self._owners, self._places = (np.array(x, np.int64) for x in (lengths, owners, places))
+        numbers, starts, sizes, counts = [], [], [], []
+        at = 0
+        for _, text in items:
+            own = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)], np.uint32)
+            sizes.append(min(window, len(own)))
+            counts.append(len(own) - sizes[-1] + 1 if len(own) else 0)
+            starts.append(np.arange(at, at + counts[-1], dtype=np.int32))
+            numbers.append(own)
+            at += len(own)
+        # All words of the block in a row, and where each window starts in it.
+        self._words = np.concatenate([*numbers, np.zeros(window, np.uint32)])
+        self._starts = np.concatenate([*starts, np.zeros(0, np.int32)])
+        self._lengths = np.repeat(np.array(sizes, np.int32), counts)
+        self._owners = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+
+    def _bounds(self, windows: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest key of a suffix that begins with each window."""
+        steps = np.arange(self._window)
+        rows = self._words[self._starts[windows, None] + steps]
+        beyond = steps >= self._lengths[windows, None]
+        return self._keys(np.where(beyond, 0, rows)), self._keys(np.where(beyond, 2**32 - 1, rows))
 
     @staticmethod
     def _keys(rows: np.ndarray) -> np.ndarray:
@@ -68,7 +78,7 @@ class Benchmark:
         return np.ascontiguousarray(rows, ">u4").view(f"S{4 * rows.shape[1]}").ravel()
 
     def matches(self, documents: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Where each match starts in the joined words, its length and its window."""
+        """Where each match starts in the joined words, its length and its window, in order of windows."""
         if not len(self._lengths):
             return
         get, unknown = self.vocabulary.get, repeat(0)
@@ -86,16 +96,17 @@ class Benchmark:
         keys = self._keys(np.stack([words[np.minimum(suffixes + i, size)] for i in range(self._window)], axis=1))
         order = np.argsort(keys, kind="stable")
         keys, suffixes = keys[order], suffixes[order]
-        first = np.searchsorted(keys, self._low, "left")
-        counts = np.searchsorted(keys, self._high, "right") - first
-        # Windows of one item stay together, in slices of bounded size.
-        found = np.flatnonzero(counts)
-        group = np.cumsum(counts[found]) // PAIRS_AT_ONCE
-        for number in np.unique(group):
-            own = found[group == number]
-            window = np.repeat(own, counts[own])
-            offset = np.arange(len(window)) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
-            yield suffixes[first[window] + offset], self._lengths[window], window
+        for at in range(0, len(self._starts), WINDOWS_AT_ONCE):
+            low, high = self._bounds(slice(at, at + WINDOWS_AT_ONCE))
+            first = np.searchsorted(keys, low, "left")
+            counts = np.searchsorted(keys, high, "right") - first
+            found = np.flatnonzero(counts)
+            group = np.cumsum(counts[found]) // PAIRS_AT_ONCE
+            for number in np.unique(group):
+                own = found[group == number]
+                window = np.repeat(own, counts[own])
+                offset = np.arange(len(window)) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
+                yield suffixes[first[window] + offset], self._lengths[at + window].astype(np.int64), at + window
 
     def search(self, documents: list[list[bytes]], known: list[list[int]]) -> tuple[list, list, list]:
         """Hit spans (joined with ``known`` ones), items and longest match by document."""
@@ -106,22 +117,30 @@ class Benchmark:
             np.add.at(edges, start + np.array(spans[1::2], np.int64), -1)
         items: list[set[str]] = [set() for _ in documents]
         longest = np.zeros(len(documents), np.int64)
+        # The last window of the matches before, its places, and how many successive matches end there.
+        last, ends, reached = -2, np.zeros(0, np.int64), np.zeros(0, np.int64)
         for place, length, window in self.matches(documents):
             edges += np.bincount(place, minlength=len(edges)) - np.bincount(place + length, minlength=len(edges))
             document = np.searchsorted(starts, place, "right") - 1
-            owner = self._owners[window]
+            owner = self._owners[window].astype(np.int64)
             pairs = np.unique(document * len(self.ids) + owner)
             for pair in pairs.tolist():
                 if self.ids[pair % len(self.ids)] is not None:
                     items[pair // len(self.ids)].add(self.ids[pair % len(self.ids)])
             # Matches at successive places of text and item are one longer match.
-            shift = place - self._places[window]
+            shift = place - self._starts[window]
             order = np.lexsort((place, shift, owner))
-            p, s, o = place[order], shift[order], owner[order]
+            p, s, o, w = place[order], shift[order], owner[order], window[order]
             new = np.r_[True, (p[1:] != p[:-1] + 1) | (s[1:] != s[:-1]) | (o[1:] != o[:-1])]
             begin = np.flatnonzero(new)
-            size = np.diff(np.r_[begin, len(p)]) - 1 + length[order][begin]
-            np.maximum.at(longest, document[order][begin], size)
+            end = np.r_[begin[1:], len(p)] - 1
+            steps = end - begin + 1
+            if len(ends) and self._owners[last] == owner[0]:
+                before = np.minimum(np.searchsorted(ends, p[begin] - 1), len(ends) - 1)
+                steps += np.where((w[begin] == last + 1) & (ends[before] == p[begin] - 1), reached[before], 0)
+            np.maximum.at(longest, document[order][begin], steps - 1 + length[order][begin])
+            last = int(window[-1])
+            ends, reached = p[end[w[end] == last]], steps[w[end] == last]
         hit = np.r_[0, (np.cumsum(edges) > 0).astype(np.int8), 0]
         turns = np.flatnonzero(np.diff(hit))
         spans: list[list[int]] = [[] for _ in documents]
@@ -176,10 +195,10 @@ def find_benchmark_text(
         if shared is not None:
             found = staged(found, "benchmark-matches")
             shared.destroy()
-        shared = spark.sparkContext.broadcast(block)
+        shared = spark.sparkContext.broadcast(Benchmark(block, window))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items = Benchmark(shared.value, window)
+            items = shared.value
             for batch in batches:
                 if not batch.num_rows:
                     continue
