@@ -201,7 +201,7 @@ def boilerplate_lines(lines: DataFrame) -> DataFrame:
             own_words.alias("own_words"),
             longest["line_hashes"].alias("longest"),
             F.array_min("found").alias("passage"),
-            F.explode(F.array_except("each", "own")).alias("line"),
+            F.explode(F.filter("each", resembles)).alias("line"),
         )
         .select("host", known_by.alias("holder"), F.col("line.line_hashes").alias("line"))
     )
