@@ -70,7 +70,7 @@ def test_network_finds_unnamed_secrets_and_leaves_prose_alone(spark):
     # What no rule names is taken for ordinary, so the hidden secrets stay out of what the network learns from.
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     known = secrets.with_candidates(table.where("doc_id % 3 != 1 AND doc_id < 300"))
-    scorer = secrets.train_scorer(*secrets.labelled_sample(known))
+    scorer = secrets.train_scorer(secrets.labelled_windows(known))
     spans = {r.doc_id: r.spans for r in secrets.find_secrets(table, scorer).collect()}
     assert np.mean([spans[i] == span for i, span in hidden.items()]) > 0.9
     clean = [i for i in spans if i % 3 == 2]
@@ -100,9 +100,26 @@ def test_slopes_equal_differences():
         weights[place] = kept
 
 
-def test_without_labels_nothing_is_learned():
-    assert secrets.train_scorer([], []) is None
-    assert secrets.train_scorer(["a" * char_network.WIDTH] * 3, [False] * 3) is None
+def labelled(spark, windows, labels):
+    return spark.createDataFrame(list(zip(windows, labels)), "window string, secret boolean")
+
+
+def test_without_labels_nothing_is_learned(spark):
+    assert secrets.train_scorer(labelled(spark, [], [])) is None
+    assert secrets.train_scorer(labelled(spark, ["a" * char_network.WIDTH] * 3, [False] * 3)) is None
+
+
+def test_every_labelled_window_is_learned_from(spark):
+    # Made-up windows, more than one block of them, with few secrets.
+    rng = random.Random(6)
+    values = ["".join(rng.choices(string.ascii_letters, k=20)) for _ in range(secrets.BLOCK + 700)]
+    windows = [char_network.window(f"see {v} there", 4, 24) for v in values]
+    known = labelled(spark, windows, [i < 30 for i in range(len(windows))])
+    rows = secrets._examples(known, 30, 2, 0).collect()
+    assert {r.window for r in rows} >= set(windows)
+    assert {(r.block, r.held_out) for r in rows if r.secret} == {(b, h) for b in (0, 1) for h in (True, False)}
+    learned, held_out = ({r.window for r in rows if r.held_out == h} & set(windows) for h in (False, True))
+    assert not learned & held_out and len(held_out) == 8 + (len(windows) - 30 + 3) // 4
 
 
 def test_pseudonyms_leave_no_readable_part_of_a_long_secret():

@@ -87,21 +87,41 @@ class CharNetwork:
         return [to_vectors, inputs.T @ to_answers, to_answers.sum(axis=0), features.T @ error, error.sum(keepdims=True)]
 
 
-def train_network(codes: np.ndarray, labels: np.ndarray, seed: int = 0) -> CharNetwork:
-    """Fit a network by steps scaled to each weight's recent slopes (Adam)."""
-    rng = np.random.default_rng(seed)
-    network = CharNetwork.random(rng)
-    weights = [network.vectors, network.filters, network.bias, network.last, network.offset]
-    mean = [np.zeros_like(w) for w in weights]
-    square = [np.zeros_like(w) for w in weights]
-    step = 0
-    for _ in range(ROUNDS):
-        order = rng.permutation(len(codes))
-        for at in range(0, len(order), BATCH):
-            chosen = order[at : at + BATCH]
-            step += 1
-            for w, m, s, slope in zip(weights, mean, square, network.gradients(codes[chosen], labels[chosen])):
-                m += 0.1 * (slope - m)
-                s += 0.001 * (slope * slope - s)
-                w -= STEP * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    return network
+def _weights(network: CharNetwork) -> list[np.ndarray]:
+    return [network.vectors, network.filters, network.bias, network.last, network.offset]
+
+
+def first_state(seed: int = 0) -> np.ndarray:
+    """Where learning starts: all weights, their mean slopes and mean squares, and the number of steps, in one row."""
+    flat = np.concatenate([w.reshape(-1) for w in _weights(CharNetwork.random(np.random.default_rng(seed)))])
+    return np.concatenate([flat, np.zeros(2 * len(flat) + 1)])
+
+
+def _networks(state: np.ndarray) -> list[CharNetwork]:
+    """The weights, their mean slopes and their mean squares, each laid out as a network."""
+    found = []
+    shapes = [w.shape for w in _weights(CharNetwork.random(np.random.default_rng(0)))]
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+    for flat in np.split(state[:-1].copy(), 3):
+        found.append(CharNetwork(*(part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes))))
+    return found
+
+
+def network_of(state: np.ndarray) -> CharNetwork:
+    return _networks(state)[0]
+
+
+def improved(state: np.ndarray, codes: np.ndarray, labels: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The state after one pass over the examples, by steps scaled to each weight's recent slopes (Adam)."""
+    networks = _networks(state)
+    weights, mean, square = map(_weights, networks)
+    step = state[-1]
+    order = rng.permutation(len(codes))
+    for at in range(0, len(order), BATCH):
+        chosen = order[at : at + BATCH]
+        step += 1
+        for w, m, s, slope in zip(weights, mean, square, networks[0].gradients(codes[chosen], labels[chosen])):
+            m += 0.1 * (slope - m)
+            s += 0.001 * (slope * slope - s)
+            w -= STEP * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+    return np.concatenate([*(w.reshape(-1) for part in (weights, mean, square) for w in part), [step]])
