@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.dates import (
     as_date,
-    file_month,
     month_file_name,
     month_files,
-    trip_run_date,
+    month_starts,
+    run_date_in_month,
 )
 from tripwright.schemas import TRIP_SCHEMA
 
@@ -61,13 +61,16 @@ def select_run_dates(
     files = month_files(s, e)
     picked = trips.where(F.col("source_file").isin(files))
     pickup = F.col("tpep_pickup_datetime")
+    # Looked up by name, as Spark would parse the month several times for each row.
+    months = [x for first in month_starts(s, e) for x in (F.lit(month_file_name(first)), F.lit(first))]
+    month = F.try_element_at(F.create_map(*months), F.col("source_file"))
     if date_match == "exact":
         lo = dt.datetime(s.year, s.month, s.day)
         hi = dt.datetime(e.year, e.month, e.day) + dt.timedelta(days=1)
         picked = picked.where((pickup >= F.lit(lo)) & (pickup < F.lit(hi)))
         # A trip is seen only through the file of its own month.
         picked = picked.withColumn("run_date", F.to_date(pickup)).where(
-            F.trunc(F.col("run_date"), "month") == file_month(F.col("source_file"))
+            F.trunc(F.col("run_date"), "month") == month
         )
     elif date_match == "day_of_month":
         if s == e:
@@ -77,7 +80,7 @@ def select_run_dates(
             )
         else:
             picked = picked.withColumn(
-                "run_date", trip_run_date(F.col("source_file"), pickup)
+                "run_date", run_date_in_month(month, F.dayofmonth(pickup))
             ).where(F.col("run_date").between(F.lit(s), F.lit(e)))
     else:
         raise ValueError(f"unknown date_match {date_match!r}")
