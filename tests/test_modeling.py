@@ -9,11 +9,14 @@ from functools import partial
 
 import pytest
 from compare import assert_same_rows, data_dir
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import duration_seconds
 from tripwright.ml import models, registry
 from tripwright.ml.features import feature_rows, training_rows, value_shares
+from tripwright.ml.preprocess import feature_pipeline
 from tripwright.ml.requests import replies, samples
 from tripwright.operators.ordering import exact_medians
 from tripwright.plans import daily, modeling
@@ -285,3 +288,22 @@ def test_every_accepted_sample_gets_a_finite_prediction(spark):
     samples = modeling.parse_samples_json(spark, tables)
     assert preds.count() == samples.count()
     assert preds.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+
+
+def test_trees_learn_from_few_different_rows_what_they_learn_from_all(spark, monkeypatch):
+    rows = training_rows(read_extract_rows(spark, f"{data_dir('sf0.01')}/extract_rows.parquet")).where("duration IS NOT NULL").coalesce(1).persist()
+    seen = []
+    fit = GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    model = models.fit_model(rows)
+    plain = Pipeline(stages=[*feature_pipeline().getStages(), models.regressor()]).fit(rows)
+    assert seen[0] < rows.count() / 2 and model.stages[-1].numFeatures < plain.stages[-1].numFeatures / 5
+    both = plain.transform(model.transform(rows).select(*rows.columns, F.col("prediction").alias("new")))
+    assert both.where("abs(new - prediction) > 1e-6 * abs(prediction)").count() == 0
+
+
+def test_equal_rows_give_their_mean(spark):
+    rows = spark.range(5).selectExpr(
+        "1 AS day", "2 AS PULocationID", "3 AS DOLocationID", "4 AS month", "0.3D AS improvement_surcharge", "5 AS pickup_hour", "6 AS dropoff_hour", "id AS duration"
+    )
+    assert {round(r.prediction, 9) for r in models.fit_model(rows).transform(rows).collect()} == {2.0}
