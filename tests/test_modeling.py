@@ -171,6 +171,19 @@ def test_months_are_predicted_from_earlier_ones(spark):
     assert models.backtest(one_month).columns == rows[0].__fields__ and models.backtest(one_month).count() == 0
 
 
+def test_backtest_reads_its_rows_once(spark):
+    rows = training_rows(read_extract_rows(spark, f"{data_dir('sf0.001')}/extract_rows.parquet")).where("run_date < '2024-03-01'")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(seconds):
+        read.add(1)
+        return seconds
+
+    labels = F.udf(counted, "double").asNondeterministic()  # so that it runs once for each row that is read
+    assert models.backtest(rows.withColumn(LABEL, labels(LABEL))).count() == 1
+    assert read.value == rows.count()
+
+
 def test_only_a_better_model_is_released(spark):
     tables = data_dir("sf0.001")
     rows = training_rows(read_extract_rows(spark, f"{tables}/extract_rows.parquet")).where(f"{LABEL} IS NOT NULL")
